@@ -40,3 +40,8 @@ def tidy_label(col: Column) -> Column:
 def first_non_blank(*cols: Column) -> Column:
     """First argument that is neither null nor blank."""
     return F.coalesce(*[blank_to_null(c) for c in cols])
+
+
+def strip(col: Column) -> Column:
+    """Surrounding white space removed (any Unicode white space)."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
