@@ -7,6 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Zone CSV: header line, values kept exactly, '\\N' marks null and '""' an empty string.
+ZONE_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                    "nullValue": "\\N"}
+
 
 def write_zone_csv(df: DataFrame, path: str, partition_cols=("source", "dt"), sort_cols=()) -> None:
     """CSV with a header per partition; a rerun replaces only the partitions it writes.
@@ -21,7 +25,8 @@ def write_zone_csv(df: DataFrame, path: str, partition_cols=("source", "dt"), so
         out = df.repartition(*partition_cols)
         if sort_cols:
             out = out.sortWithinPartitions(*sort_cols)
-        out.write.mode("overwrite").partitionBy(*partition_cols).option("header", True).csv(path)
+        (out.write.mode("overwrite").partitionBy(*partition_cols)
+         .options(**ZONE_CSV_OPTIONS).csv(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
