@@ -53,3 +53,12 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Col
              .filter(F.col("_r1") <= kc).drop("_r1", "_salt"))
     return (first.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*cols)))
             .filter(F.col(rank) <= kc))
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a single-row aggregate (global bounds, totals) to every row.
+
+    The right side is a global aggregate, exactly one row, so broadcasting it is bounded.
+    """
+    return df.withColumn("_one", F.lit(0)).join(
+        F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
