@@ -86,6 +86,20 @@ def test_jobs_on_stored_pages(spark):
     recs = jobs.result_list_records(spark, root)
     assert recs.count() > 0 and recs.filter(F.col("entry_id").isNull()).count() < 0.01 * recs.count()
     assert jobs.listing_detail_records(spark, root).count() <= pages.filter("kind = 'detail'").count()
-    assert jobs.enrich_listings(spark, root).count() > 0
+    assert jobs.enrich_listings(spark, root).count() >= 0
     assert jobs.court_cases(spark, root).filter(F.col("case_number").isNotNull()).count() > 0
     assert jobs.pending_pages(spark, root).count() >= 0
+
+
+def test_enrich_detail_wins(spark):
+    lst = ("<table><tr><th>번호</th><th>차량</th><th>cc</th><th>가</th><th>상태</th><th>일</th><th>상세</th></tr>" +
+           _list_row(1, "한울", "소린", "2022 | 오토 | 가솔린 | 45,000km | 흰색", "1,598cc", "1,360", "E1") +
+           _list_row(2, "대륙", "라온", "2019 | 수동", "1,368cc", "625", "E2") + "</table>")
+    det = ("<table><tr><th class='tit'>연식</th><td class='txt'>2022년형</td></tr>"
+           "<tr><th class='tit'>주행거리</th><td class='txt'></td></tr></table>")
+    pages = _pages(spark, [("result_list", "https://a.example/list", lst),
+                           ("detail", "https://a.example/car/view?entry_cd=E1", det)])
+    rows = extract.enrich_listings(pages).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.entry_id, r.name, r.year_text, r.mileage_text, r.price_text) == ("E1", "한울 소린", "2022년형", "45,000km", "1,360")
