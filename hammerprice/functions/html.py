@@ -32,17 +32,19 @@ class _Cell:
 
 
 class _Table:
-    __slots__ = ("no", "rows", "row", "cell")
+    __slots__ = ("no", "rows", "row", "cell", "row_css", "row_classes")
 
     def __init__(self, no: int):
         self.no = no
         self.rows: list[list[_Cell]] = []
         self.row: list[_Cell] | None = None
         self.cell: _Cell | None = None
+        self.row_css: str | None = None
+        self.row_classes: list[str | None] = []
 
 
 class PageParser(HTMLParser):
-    """Collects (table_no, row_no, cell_no, tag, class, text, href, bold, after_br) cells
+    """Collects (table_no, row_no, cell_no, tag, class, text, href, bold, after_br, row class) cells
     and (link_no, href, onclick) links."""
 
     def __init__(self):
@@ -66,6 +68,7 @@ class PageParser(HTMLParser):
         if tag == "tr":
             self._close_row(t)
             t.row = []
+            t.row_css = a.get("class")
         elif tag in ("td", "th"):
             self._close_cell(t)
             if t.row is None:
@@ -120,7 +123,9 @@ class PageParser(HTMLParser):
         self._close_cell(t)
         if t.row is not None:
             t.rows.append(t.row)
+            t.row_classes.append(t.row_css)
             t.row = None
+            t.row_css = None
 
     def finish(self):
         self.close()
@@ -132,13 +137,13 @@ class PageParser(HTMLParser):
     def cells(self):
         for t in sorted(self.done, key=lambda x: x.no):
             row_no = 0
-            for row in t.rows:
+            for row, row_css in zip(t.rows, t.row_classes):
                 texts = [_clean(c.text) for c in row]
                 if not any(texts):
                     continue
                 for cell_no, (c, text) in enumerate(zip(row, texts)):
                     yield (t.no, row_no, cell_no, c.tag, c.css, text, c.href,
-                           _clean(c.bold) or None, _clean(c.after_br) if c.seen_br else None)
+                           _clean(c.bold) or None, _clean(c.after_br) if c.seen_br else None, row_css)
                 row_no += 1
 
 

@@ -70,3 +70,10 @@ def _trunc_text(t: Column) -> Column:
 def bround_long(col: Column) -> Column:
     """Round half to even to a whole number."""
     return F.bround(col, 0).cast("bigint")
+
+
+def first_grouped_number(col: Column) -> Column:
+    """The first run of digits and commas, commas removed, as bigint; null when that run
+    holds no digit (a lone ',' before the number makes the value null)."""
+    m = F.regexp_replace(F.regexp_extract(col, r"([0-9,]+)", 1), ",", "")
+    return F.when(m != "", m.cast("bigint"))

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.functions.html import parse_page
-from hammerprice.functions.numbers import digits_of
+from hammerprice.functions.numbers import digits_of, first_grouped_number
 from hammerprice.functions.text import tidy_label
 
 CELL_SCHEMA = ("page_id long, table_no int, row_no int, cell_no int, tag string, css_class string, text string, "
-               "href string, bold string, after_br string")
+               "href string, bold string, after_br string, row_class string")
 LINK_SCHEMA = "page_id long, link_no int, href string, onclick string"
 PARSE_SCHEMA = ("page_id long, elem string, table_no int, row_no int, cell_no int, tag string, css_class string, "
-                "text string, href string, bold string, after_br string, link_no int, onclick string, "
+                "text string, href string, bold string, after_br string, row_class string, link_no int, onclick string, "
                 "tables int, error string")
 
 
@@ -35,9 +35,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for c in cells:
                 out.append((page_id, "cell", *c, None, None, None, None))
             for link_no, href, onclick in links:
-                out.append((page_id, "link", None, None, None, None, None, None, href, None, None, link_no, onclick,
-                            None, None))
-            out.append((page_id, "page", None, None, None, None, None, None, None, None, None, None, None, tables, err))
+                out.append((page_id, "link", None, None, None, None, None, None, href, None, None, None, link_no,
+                            onclick, None, None))
+            out.append((page_id, "page", None, None, None, None, None, None, None, None, None, None, None, None,
+                        tables, err))
         yield pd.DataFrame(out, columns=cols)
 
 
@@ -270,3 +271,187 @@ def pending_pages(pages: DataFrame) -> DataFrame:
     return status.filter(~F.col("done")).join(counts, "source").select(
         "source", "entry_id", "url", "total", "done_count",
         (F.col("total") - F.col("done_count")).alias("pending"))
+
+
+# ---------------------------------------------------------------------------
+# Public-sale list and detail tables, sale notices and lot sheets.
+
+def _td_rows(cells: DataFrame) -> DataFrame:
+    """Body rows as (page, table, row, td cells by position, td count); header cells dropped."""
+    td = cells.filter(F.col("tag") == "td")
+    return td.groupBy("page_id", "table_no", "row_no").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("cell_no", "text", "href"))),
+                    lambda c: F.struct(c["text"].alias("text"), c["href"].alias("href"))).alias("_td"))
+
+
+def _tokens(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda t: t != "")
+
+
+def _token_slice(tokens: Column, start_from_end: int, stop_from_end: int) -> Column:
+    """tokens[-a:-b] with Python slice semantics, joined by spaces."""
+    n = F.size(tokens)
+    lo, hi = F.greatest(n - start_from_end, F.lit(0)), F.greatest(n - stop_from_end, F.lit(0))
+    return F.array_join(F.slice(tokens, lo + 1, F.greatest(hi - lo, F.lit(0))), " ")
+
+
+def is_history_page(url: Column) -> Column:
+    """Result (history) list pages by URL; every other list page uses the open-sale layout."""
+    return F.lower(F.coalesce(url, F.lit(""))).rlike(r"result")
+
+
+def public_sale_rows(pages: DataFrame, history: Column | None = None) -> DataFrame:
+    """Rows of six or more td cells of public-sale list tables, in one of two layouts.
+
+    Open sales: item text, bid period, prices and status cells; the reference number is the
+    second token of the item cell, open and close times are tokens -5..-4 and -2..-1 of the
+    period cell, minimum and estimated prices the first two tokens of the price cell.
+    Results: item text, minimum bid, winning bid, bid rate, result and open time cells; the
+    reference number is the first token of the item cell. Price-like fields keep the first
+    run of digits and commas. ``history`` picks the layout per page (default: by URL).
+    """
+    history = is_history_page(F.col("url")) if history is None else history
+    paged = pages.select("page_id", "url", history.alias("_hist"))
+    rows = _td_rows(cells_of(parse_pages(pages))).filter(F.col("_n") >= 6).join(paged, "page_id")
+    td = lambda i: F.col("_td")[i]["text"]
+    tok = lambda i: _tokens(td(i))
+    num = first_grouped_number
+    return rows.select(
+        "page_id", "table_no", "row_no",
+        F.when(F.col("_hist"), F.lit("history")).otherwise(F.lit("new")).alias("layout"),
+        F.when(F.col("_hist"), F.try_element_at(tok(0), F.lit(1))).otherwise(
+            F.try_element_at(tok(0), F.lit(2))).alias("reference_num"),
+        td(0).alias("item_info_raw"),
+        F.when(~F.col("_hist"), td(1)).alias("datetime"),
+        F.when(~F.col("_hist"), _token_slice(tok(1), 5, 3)).otherwise(td(5)).alias("open_datetime"),
+        F.when(~F.col("_hist"), _token_slice(tok(1), 2, 0)).alias("close_datetime"),
+        F.when(~F.col("_hist"), num(td(2))).alias("price"),
+        F.when(~F.col("_hist"), num(F.try_element_at(tok(2), F.lit(1)))).otherwise(num(td(1))).alias(
+            "minimum_bid_price"),
+        F.when(~F.col("_hist"), num(F.try_element_at(tok(2), F.lit(2)))).alias("estimated_price"),
+        F.when(~F.col("_hist"), td(3)).alias("status"),
+        F.when(F.col("_hist"), num(td(2))).alias("bid_price"),
+        F.when(F.col("_hist"), num(td(3))).alias("bid_price_rate"),
+        F.when(F.col("_hist"), td(4)).alias("bid_result"))
+
+
+def public_sale_attributes(pages: DataFrame) -> DataFrame:
+    """Header/value pairs of each page's tables as one map.
+
+    In a row the n-th header cell pairs with the n-th value cell; a row of class 'last'
+    gives only its first pair. Pairs with an empty header or value are skipped. Within a
+    table the first value of a header wins; a later table overrides an earlier one.
+    """
+    cells = cells_of(parse_pages(pages))
+    row = Window.partitionBy("page_id", "table_no", "row_no", "tag").orderBy("cell_no")
+    nth = cells.filter(F.col("tag").isin("th", "td")).withColumn("_nth", F.row_number().over(row))
+    heads = nth.filter(F.col("tag") == "th").select("page_id", "table_no", "row_no", "_nth", "row_class",
+                                                    F.col("text").alias("key"))
+    vals = nth.filter(F.col("tag") == "td").select("page_id", "table_no", "row_no", "_nth",
+                                                   F.col("text").alias("value"))
+    last_row = F.array_contains(F.split(F.coalesce(F.col("row_class"), F.lit("")), r"\s+"), "last")
+    pairs = heads.join(vals, ["page_id", "table_no", "row_no", "_nth"]).filter(
+        (F.col("key") != "") & (F.col("value") != "") & (~last_row | (F.col("_nth") == 1)))
+    first_in_table = pairs.groupBy("page_id", "table_no", "key").agg(
+        F.min_by("value", F.struct("row_no", "_nth")).alias("value"))
+    last_table = first_in_table.groupBy("page_id", "key").agg(F.max_by("value", "table_no").alias("value"))
+    return last_table.groupBy("page_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("attributes"))
+
+
+def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
+    """A day's sale notices with their lot counts, joined to the lot rows of the stored
+    notice pages: winning price and bidder count per linked lot.
+
+    Notice rows (after a table's first row): a link in the first cell, the notice date in
+    the second (``day`` as yyyy-MM-dd, or any date), a leading lot count in the third. Lot
+    rows (after a table's first row) have seven or more td cells and a link in the second.
+    Notices and lots join on the resolved notice URL, so no page's rows meet every other's.
+    """
+    cells = cells_of(parse_pages(pages))
+    first_row = cells.groupBy("page_id", "table_no").agg(F.min("row_no").alias("_first"))
+    body = _td_rows(cells.join(first_row, ["page_id", "table_no"]).filter(F.col("row_no") > F.col("_first"))
+                    .drop("_first")).join(pages.select("page_id", "url"), "page_id")
+    td = lambda i: F.col("_td")[i]
+    date_text = td(1)["text"]
+    on_day = (F.coalesce(date_text, F.lit("")).contains(day) if day
+              else F.coalesce(date_text, F.lit("")).rlike(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    lead = F.regexp_extract(F.coalesce(td(2)["text"], F.lit("")), r"^([0-9]+)", 1)
+    notices = body.filter((F.col("_n") >= 3) & td(0)["href"].isNotNull() & on_day & (lead != "")).select(
+        F.col("page_id").alias("notice_list_page_id"), resolve_url(F.col("url"), td(0)["href"]).alias("notice_url"),
+        date_text.alias("notice_date_text"), lead.cast("int").alias("lot_count"))
+    lots = body.filter((F.col("_n") >= 7) & td(1)["href"].isNotNull()).select(
+        F.col("page_id").alias("notice_page_id"), F.col("url").alias("notice_url"), "row_no",
+        resolve_url(F.col("url"), F.trim(td(1)["href"])).alias("lot_url"),
+        td(4)["text"].alias("winning_price_text"), td(5)["text"].alias("bidders_text"))
+    return notices.join(lots, "notice_url").select(
+        "notice_list_page_id", "notice_url", "notice_date_text", "lot_count", "notice_page_id",
+        F.col("row_no").alias("lot_row_no"), "lot_url", "winning_price_text",
+        first_grouped_number(F.col("winning_price_text")).alias("winning_price"),
+        first_grouped_number(F.col("bidders_text")).cast("int").alias("bidders"))
+
+
+# The twelve lot-sheet fields, as printed on the sheet, and their column names.
+LOT_SHEET_FIELDS = {"차량순번": "lot_seq", "차량번호": "plate_no", "차량명": "vehicle_name", "모델번호/기어": "model_gear",
+                    "주행거리": "mileage", "공고": "notice", "예정가": "planned_price",
+                    "색상/배기량": "color_displacement", "보관소": "storage", "유의사항": "cautions",
+                    "차량설명": "description", "말소등록비": "deregistration_fee"}
+# Title and value cell classes of lot sheets and of the stored detail pages.
+LOT_SHEET_TITLE_CLASSES = ["tit_blue", "tit"]
+LOT_SHEET_VALUE_CLASSES = ["tb_cont", "txt"]
+BID_PERIOD = r"입찰신청 기간\s*:\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일)\s*~\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일) [0-9]{2}시 [0-9]{2}분"
+ANNOUNCED_AT = r"발표일시\s*:\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일) [0-9]{2}시 [0-9]{2}분"
+ANNOUNCED_CLOSED = r"발표일시\s*:\s*(마감.*)"
+
+
+def lot_sheet_title(text: Column) -> Column:
+    """Sheet titles to field names: spacing collapsed, variant spellings unified."""
+    t = F.trim(F.regexp_replace(text, r"\s+", " "))
+    return (F.when(t == "모델연도/기어", F.lit("모델번호/기어")).when(t == "예 정 가", F.lit("예정가"))
+            .when(t.startswith("차량설명"), F.lit("차량설명")).when(t.startswith("말소등록비"), F.lit("말소등록비"))
+            .otherwise(t))
+
+
+def _has_class(css: Column, names: list[str]) -> Column:
+    classes = F.split(F.coalesce(css, F.lit("")), r"\s+")
+    return F.arrays_overlap(classes, F.array(*[F.lit(n) for n in names]))
+
+
+def lot_sheets(pages: DataFrame) -> DataFrame:
+    """Lot sheets to the twelve wanted fields plus bid start, bid end and announcement.
+
+    In a row each title cell takes the first value cell after it; titles that share that
+    value cell yield to the first of them. A later pair of the same field wins. Bid dates
+    come from the 'bid application period' and 'announcement' texts of the sheet; an
+    announcement of a closed sale keeps its text.
+    """
+    cells = cells_of(parse_pages(pages)).filter(F.col("tag").isin("td", "th"))
+    row = Window.partitionBy("page_id", "table_no", "row_no").orderBy("cell_no")
+    is_val = _has_class(F.col("css_class"), LOT_SHEET_VALUE_CLASSES)
+    marked = cells.withColumn("_val", is_val).withColumn(
+        "_next_val", F.min(F.when(F.col("_val"), F.col("cell_no"))).over(
+            row.rowsBetween(1, Window.unboundedFollowing)))
+    titles = marked.filter(_has_class(F.col("css_class"), LOT_SHEET_TITLE_CLASSES) & ~F.col("_val")
+                           & F.col("_next_val").isNotNull())
+    firsts = titles.groupBy("page_id", "table_no", "row_no", "_next_val").agg(
+        F.min_by("text", "cell_no").alias("title"))
+    vals = marked.filter(F.col("_val")).select("page_id", "table_no", "row_no",
+                                               F.col("cell_no").alias("_next_val"), F.col("text").alias("value"))
+    pairs = firsts.join(vals, ["page_id", "table_no", "row_no", "_next_val"]).withColumn(
+        "field", lot_sheet_title(F.col("title"))).filter(F.col("field").isin(*LOT_SHEET_FIELDS))
+    fields = pairs.groupBy("page_id").agg(*[
+        F.max_by(F.when(F.col("field") == k, F.col("value")),
+                 F.when(F.col("field") == k, F.struct("table_no", "row_no", "_next_val"))).alias(v)
+        for k, v in LOT_SHEET_FIELDS.items()])
+    period = cells.filter(F.col("text").rlike(BID_PERIOD) | F.col("text").rlike("발표일시")).groupBy("page_id").agg(
+        F.min_by("text", F.struct("table_no", "row_no", "cell_no")).alias("_t"))
+    kdate = lambda c: F.try_to_date(c, "yyyy년 MM월 dd일")
+    ann = F.regexp_extract(F.col("_t"), ANNOUNCED_AT, 1)
+    closed = F.regexp_extract(F.col("_t"), ANNOUNCED_CLOSED, 1)
+    dates = period.select(
+        "page_id", kdate(F.nullif(F.regexp_extract("_t", BID_PERIOD, 1), F.lit(""))).alias("bid_start_date"),
+        kdate(F.nullif(F.regexp_extract("_t", BID_PERIOD, 2), F.lit(""))).alias("bid_end_date"),
+        F.when(ann != "", F.date_format(kdate(ann), "yyyy-MM-dd")).when(closed != "", closed).alias("announced"))
+    return fields.join(dates, "page_id", "full").select("page_id", *LOT_SHEET_FIELDS.values(), "bid_start_date",
+                                                        "bid_end_date", "announced")

@@ -50,3 +50,19 @@ def enrich_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_pages(spark: SparkSession, root: str) -> DataFrame:
     return extract.pending_pages(_pages(spark, root))
+
+
+def public_sale_rows(spark: SparkSession, root: str) -> DataFrame:
+    return extract.public_sale_rows(_pages(spark, root))
+
+
+def public_sale_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return extract.public_sale_attributes(_pages(spark, root))
+
+
+def notice_lots(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    return extract.notice_lots(_pages(spark, root), day)
+
+
+def lot_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return extract.lot_sheets(_pages(spark, root))
