@@ -62,3 +62,30 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     return df.withColumn("_one", F.lit(0)).join(
         F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
+
+
+def prefix_join(ordered: DataFrame, total: str, pos: str, probes: DataFrame, limit: str,
+                block_size: int = 1024) -> DataFrame:
+    """Pairs (probe, row) with row[total] <= probe[limit], where ``total`` never falls
+    along ``pos`` (a running sum of positive values), as an equi-join.
+
+    Each probe's rows are a prefix of the order. Rows are grouped in blocks of
+    ``block_size`` positions; a merged, globally ordered pass over block start values and
+    probe limits counts the blocks each probe reaches. A probe then joins those block ids
+    only, so the work is its output plus at most one partial block, with no
+    probe-by-row comparison and no broadcast of either side.
+    """
+    blocks = ordered.withColumn("_blk", F.floor((F.col(pos) - 1) / block_size))
+    starts = blocks.groupBy("_blk").agg(F.min(total).alias("_v")).select(
+        "_v", F.lit(1).alias("_is_blk"), F.lit(None).cast("long").alias("_probe"))
+    keyed = probes.withColumn("_probe", F.monotonically_increasing_id())
+    events = starts.unionByName(keyed.select(F.col(limit).cast(starts.schema["_v"].dataType).alias("_v"),
+                                             F.lit(0).alias("_is_blk"), "_probe"))
+    # Block starts equal to a limit come first: the row at the start of that block fits.
+    counted = global_running_total(events.filter(F.col("_v").isNotNull()),
+                                   [F.col("_v"), F.col("_is_blk").desc(), F.col("_probe")], "_is_blk",
+                                   out="_reached", pos="_epos")
+    reach = counted.filter(F.col("_is_blk") == 0).select("_probe", "_reached")
+    fanned = keyed.join(reach, "_probe").filter(F.col("_reached") > 0).withColumn(
+        "_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_reached").cast("long") - 1)))
+    return fanned.join(blocks, "_blk").filter(F.col(total) <= F.col(limit)).drop("_blk", "_probe", "_reached")
