@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.functions.text import collapse_spaces, match_key, strip
+from hammerprice.operators.joins import contains_join
 
 UNCLASSIFIED = "미분류"
 # Stands in for a null text or hint in join keys, so null keys still find their match rows.
@@ -79,8 +80,7 @@ def match_brand_keys(texts: DataFrame, keys: DataFrame, text_col: str = "text")
     """For distinct texts, the brand with the longest contained alias key (ties: lowest pos)."""
     brand_keys = keys.filter(F.col("kind") == "brand").select("alias_key", "brand", "pos", "len")
     t = texts.select(text_col).distinct().withColumn("_k", match_key(F.col(text_col)))
-    # The dictionary is fixed-size, so broadcasting it is bounded whatever the text volume.
-    hits = t.join(F.broadcast(brand_keys), F.col("_k").contains(F.col("alias_key")))
+    hits = contains_join(t, "_k", brand_keys, "alias_key")
     best = hits.groupBy(text_col).agg(F.min(F.struct(-F.col("len"), F.col("pos"), F.col("brand"),
                                                      F.col("alias_key"))).alias("_b"))
     return t.join(best, text_col, "left").select(
@@ -98,12 +98,12 @@ def match_model_keys(pairs: DataFrame, keys: DataFrame, model_aliases: DataFrame
     p = pairs.select("name_text", "hint_brand").distinct().withColumns({
         "_k": match_key(F.col("name_text")), "_hb": hint_join_key(F.col("hint_brand")),
         "_nt": F.coalesce(F.col("name_text"), F.lit(NULL_KEY))})
-    hb = p.join(F.broadcast(in_brand), p["hint_brand"] == in_brand["hint_brand"]) \
-        .filter(F.col("_k").contains(F.col("alias_key"))).drop(in_brand["hint_brand"])
+    hb = contains_join(p, "_k", in_brand, "alias_key", equal=[("hint_brand", "hint_brand")]) \
+        .drop(in_brand["hint_brand"])
     best_b = hb.groupBy("_nt", "_hb").agg(
         F.min(F.struct(-F.col("len"), F.col("_morder"), F.col("model"))).alias("_b"))
     gkeys = keys.filter(F.col("kind") == "model").select("alias_key", "brand", "model", "pos", "len")
-    hg = p.join(F.broadcast(gkeys), F.col("_k").contains(F.col("alias_key")))
+    hg = contains_join(p, "_k", gkeys, "alias_key")
     best_g = hg.groupBy("_nt", "_hb").agg(
         F.min(F.struct(-F.col("len"), F.col("pos"), F.col("brand"), F.col("model"))).alias("_g"))
     j = p.join(best_b, ["_nt", "_hb"], "left").join(best_g, ["_nt", "_hb"], "left")
@@ -183,7 +183,7 @@ def fuzzy_names(texts: DataFrame, model_aliases: DataFrame, agg: str = "mean") -
     entry_order = ordered.groupBy("brand", "model").agg(F.min("_row").alias("_order"))
     aliases = ordered.select("brand", "model", nfc(F.col("alias")).alias("_a")).filter(F.col("_a") != "") \
         .join(entry_order, ["brand", "model"])
-    hits = t.join(F.broadcast(aliases), F.col("_n").contains(F.col("_a"))).withColumn(
+    hits = contains_join(t, "_n", aliases, "_a").withColumn(
         "_s", F.lit(200.0) * F.length("_a") / (F.length("_a") + F.length("_n")))
     score = F.avg("_s") if agg == "mean" else F.max("_s")
     per = hits.groupBy("_t", "brand", "model", "_order").agg(score.alias("score"))
