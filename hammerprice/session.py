@@ -28,10 +28,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is set."""
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without one gets a fresh temporary folder: on a cluster a
+    machine-local folder would not survive the loss of the executor that wrote it, so
+    the setting is required there.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
     path = tempfile.mkdtemp(prefix="hammerprice-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
