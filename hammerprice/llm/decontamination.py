@@ -14,6 +14,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hammerprice.session import ensure_checkpoint_dir
+
 #: What stands between words: ASCII signs and controls; all other characters are letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,7 +116,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
     of ``docs`` are judged each on its own; other columns are ignored.
     """
     indexed = item_words(items)
-    terms = anchors(indexed, term_frequencies(docs, indexed), window)
+    ensure_checkpoint_dir(docs.sparkSession)
+    terms = anchors(indexed, term_frequencies(docs, indexed), window).checkpoint()
     parts = [phrase_matches(docs, part) for part in blocks(terms, "term", TERMS_PER_BROADCAST)]
     matches = parts[0]
     for more in parts[1:]:
