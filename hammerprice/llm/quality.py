@@ -103,7 +103,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int, epochs:
     return final[:-1], float(final[-1])
 
 
-def fit(labelled: DataFrame, most_docs: int = 8_000, bits: int = 18) -> QualityModel:
+def fit(labelled: DataFrame, most_docs: int = 4_000, bits: int = 18) -> QualityModel:
     """Learn from (doc_id, text, label) with label 1 for good texts.
 
     The classifier is fitted on a sample of about ``most_docs`` rows, hashed where they lie.
