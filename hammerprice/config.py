@@ -37,6 +37,9 @@ class CapOptions:
         return [f.name for f in fields(cls)]
 
 
+# Options that a request may set to null, which switches their filter off.
+NULLABLE_OPTIONS = ("clip_lower", "clip_upper", "exclude_year", "exclude_month")
+
 # Option names a purchase request may set, with their Spark SQL types.
 CAP_OPTION_TYPES = {
     "quantile": "double",

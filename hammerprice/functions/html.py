@@ -32,10 +32,11 @@ class _Cell:
 
 
 class _Table:
-    __slots__ = ("no", "rows", "row", "cell", "row_css", "row_classes")
+    __slots__ = ("no", "nested", "rows", "row", "cell", "row_css", "row_classes")
 
-    def __init__(self, no: int):
+    def __init__(self, no: int, nested: bool):
         self.no = no
+        self.nested = nested
         self.rows: list[list[_Cell]] = []
         self.row: list[_Cell] | None = None
         self.cell: _Cell | None = None
@@ -44,7 +45,7 @@ class _Table:
 
 
 class PageParser(HTMLParser):
-    """Collects (table_no, row_no, cell_no, tag, class, text, href, bold, after_br, row class) cells
+    """Collects (table_no, row_no, cell_no, tag, class, text, href, bold, after_br, row class, nested) cells
     and (link_no, href, onclick) links."""
 
     def __init__(self):
@@ -59,7 +60,7 @@ class PageParser(HTMLParser):
         if tag == "a" and a.get("href") is not None:
             self.links.append((len(self.links), a.get("href"), a.get("onclick")))
         if tag == "table":
-            self.stack.append(_Table(self.tables))
+            self.stack.append(_Table(self.tables, nested=bool(self.stack)))
             self.tables += 1
             return
         if not self.stack:
@@ -143,7 +144,7 @@ class PageParser(HTMLParser):
                     continue
                 for cell_no, (c, text) in enumerate(zip(row, texts)):
                     yield (t.no, row_no, cell_no, c.tag, c.css, text, c.href,
-                           _clean(c.bold) or None, _clean(c.after_br) if c.seen_br else None, row_css)
+                           _clean(c.bold) or None, _clean(c.after_br) if c.seen_br else None, row_css, t.nested)
                 row_no += 1
 
 

@@ -12,19 +12,19 @@ NUMBER = r"([0-9][0-9,]*)"
 def digits_of(col: Column) -> Column:
     """All digits of the text joined, as bigint; null if there are none."""
     d = F.regexp_replace(col, "[^0-9]", "")
-    return F.when(d != "", d.cast("bigint"))
+    return F.when(d != "", d.try_cast("bigint"))
 
 
 def first_number(col: Column) -> Column:
     """First number of the text, separators removed, as bigint."""
     m = F.regexp_extract(col, NUMBER, 1)
-    return F.when(m != "", F.regexp_replace(m, ",", "").cast("bigint"))
+    return F.when(m != "", F.regexp_replace(m, ",", "").try_cast("bigint"))
 
 
 def number_before(col: Column, unit: str) -> Column:
     """Number right before a unit (spaces allowed), else the first number of the text."""
     m = F.regexp_extract(col, NUMBER + r"\s*" + unit, 1)
-    return F.when(m != "", F.regexp_replace(m, ",", "").cast("bigint")).otherwise(first_number(col))
+    return F.when(m != "", F.regexp_replace(m, ",", "").try_cast("bigint")).otherwise(first_number(col))
 
 
 def money_won(col: Column, bare_multiplier: Column | int = 1) -> Column:
@@ -37,12 +37,12 @@ def money_won(col: Column, bare_multiplier: Column | int = 1) -> Column:
     mult = bare_multiplier if isinstance(bare_multiplier, Column) else F.lit(bare_multiplier)
 
     def num(s: Column) -> Column:
-        return F.regexp_replace(s, ",", "").cast("bigint")
+        return F.regexp_replace(s, ",", "").try_cast("bigint")
 
     return (
-        F.when(t.contains("만원") & (man != ""), num(man) * 10000)
+        F.when(t.contains("만원") & (man != ""), F.try_multiply(num(man), F.lit(10000)))
         .when(t.contains("원") & (won != ""), num(won))
-        .when(bare != "", num(bare) * mult.cast("bigint"))
+        .when(bare != "", F.try_multiply(num(bare), mult.cast("bigint")))
     )
 
 
@@ -76,4 +76,4 @@ def first_grouped_number(col: Column) -> Column:
     """The first run of digits and commas, commas removed, as bigint; null when that run
     holds no digit (a lone ',' before the number makes the value null)."""
     m = F.regexp_replace(F.regexp_extract(col, r"([0-9,]+)", 1), ",", "")
-    return F.when(m != "", m.cast("bigint"))
+    return F.when(m != "", m.try_cast("bigint"))

@@ -20,7 +20,7 @@ KST_OFFSET_HOURS = 9
 def unit_number(col: Column, unit: str) -> Column:
     """Digits of the first number before ``unit`` (separators removed), else all digits of the text."""
     m = F.regexp_extract(col, NUMBER + r"\s*" + unit, 1)
-    return F.when(m != "", F.regexp_replace(m, ",", "").cast("bigint")).otherwise(digits_of(col))
+    return F.when(m != "", F.regexp_replace(m, ",", "").try_cast("bigint")).otherwise(digits_of(col))
 
 
 def clean_numeric(raw: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def clean_numeric(raw: DataFrame) -> DataFrame:
         "file_name", "row_no",
         money_won(F.col("price_text"), mult).alias("price_won"),
         money_won(F.col("reserve_text"), mult).alias("reserve_won"),
-        unit_number(F.col("displacement_text"), "cc").cast("int").alias("displacement_cc"),
-        unit_number(F.col("mileage_text"), "km").cast("int").alias("mileage_km"),
+        unit_number(F.col("displacement_text"), "cc").try_cast("int").alias("displacement_cc"),
+        unit_number(F.col("mileage_text"), "km").try_cast("int").alias("mileage_km"),
         F.when(year != "", year.cast("int")).alias("year"),
     ).dropDuplicates(["file_name", "row_no"])
 

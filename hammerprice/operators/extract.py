@@ -19,10 +19,10 @@ from hammerprice.functions.numbers import digits_of, first_grouped_number
 from hammerprice.functions.text import tidy_label
 
 CELL_SCHEMA = ("page_id long, table_no int, row_no int, cell_no int, tag string, css_class string, text string, "
-               "href string, bold string, after_br string, row_class string")
+               "href string, bold string, after_br string, row_class string, nested boolean")
 LINK_SCHEMA = "page_id long, link_no int, href string, onclick string"
 PARSE_SCHEMA = ("page_id long, elem string, table_no int, row_no int, cell_no int, tag string, css_class string, "
-                "text string, href string, bold string, after_br string, row_class string, link_no int, onclick string, "
+                "text string, href string, bold string, after_br string, row_class string, nested boolean, link_no int, onclick string, "
                 "tables int, error string")
 
 
@@ -35,10 +35,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for c in cells:
                 out.append((page_id, "cell", *c, None, None, None, None))
             for link_no, href, onclick in links:
-                out.append((page_id, "link", None, None, None, None, None, None, href, None, None, None, link_no,
-                            onclick, None, None))
-            out.append((page_id, "page", None, None, None, None, None, None, None, None, None, None, None, None,
-                        tables, err))
+                out.append((page_id, "link", *[None] * 6, href, *[None] * 4, link_no, onclick, None, None))
+            out.append((page_id, "page", *[None] * 13, tables, err))
         yield pd.DataFrame(out, columns=cols)
 
 
@@ -104,7 +102,7 @@ def _pages_of(pages: DataFrame, kind: str) -> DataFrame:
 
 def result_list_records(pages: DataFrame) -> DataFrame:
     """Records from list-page rows of exactly seven cells (body rows, nested tables excluded)."""
-    cells = cells_of(parse_pages(_pages_of(pages, "result_list")))
+    cells = cells_of(parse_pages(_pages_of(pages, "result_list"))).filter(~F.col("nested"))
     rows = cells.groupBy("page_id", "table_no", "row_no").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.when(F.col("tag") == "th", 1)).alias("_head"),
         F.map_from_entries(F.collect_list(F.struct("cell_no", F.struct("text", "href", "bold", "after_br")))).alias("_c"))

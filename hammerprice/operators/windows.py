@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hammerprice.session import ensure_checkpoint_dir
+
 
 def global_running_total(df: DataFrame, order_cols: Sequence[Column | str], value: str,
                          out: str = "running_total", pos: str = "pos", partitions: int | None = None) -> DataFrame:
@@ -15,11 +17,15 @@ def global_running_total(df: DataFrame, order_cols: Sequence[Column | str], valu
     Rows are range-partitioned on the order, each partition is summed, partition
     offsets are accumulated over the (few) partition totals, and a per-partition
     window adds the local running sum. The order must be total (break ties).
+
+    The partitioned rows are checkpointed: range boundaries come from a sample, so totals and
+    running sums must read one and the same partitioning.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_tot"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -78,7 +84,8 @@ def prefix_join(ordered: DataFrame, total: str, pos: str, probes: DataFrame, lim
     blocks = ordered.withColumn("_blk", F.floor((F.col(pos) - 1) / block_size))
     starts = blocks.groupBy("_blk").agg(F.min(total).alias("_v")).select(
         "_v", F.lit(1).alias("_is_blk"), F.lit(None).cast("long").alias("_probe"))
-    keyed = probes.withColumn("_probe", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(probes.sparkSession)
+    keyed = probes.withColumn("_probe", F.monotonically_increasing_id()).checkpoint()  # both joins must see the same ids
     events = starts.unionByName(keyed.select(F.col(limit).cast(starts.schema["_v"].dataType).alias("_v"),
                                              F.lit(0).alias("_is_blk"), "_probe"))
     # Block starts equal to a limit come first: the row at the start of that block fits.

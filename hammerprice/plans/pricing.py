@@ -58,6 +58,19 @@ def bid_caps(spark: SparkSession, root: str, opts: CapOptions = CapOptions()) ->
     return capped.select("schedule_id", "listing_id", "auction_house", "bid_cap", "cap_n", "cap_level")
 
 
+def bid_cap_backtest(spark: SparkSession, root: str, opts: CapOptions = CapOptions()) -> DataFrame:
+    """How often caps from the other months would have won the lots of the excluded month, and by what margin."""
+    results = Tables(spark, root).auction_results
+    month = F.year("auction_date") * 100 + F.month("auction_date") == opts.exclude_year * 100 + opts.exclude_month
+    lots = results.filter(month).withColumnRenamed("result_id", "schedule_id")
+    cap = F.round("bid_cap", 4)
+    won = F.coalesce(cap >= F.col("winning_price"), F.lit(False))
+    return (pricing.bid_caps(results, lots, opts).groupBy("cap_level")
+            .agg(F.count("*").alias("lots"), F.count_if(won).alias("won_lots"),
+                 F.avg(F.when(won, cap - F.col("winning_price"))).alias("mean_margin"))
+            .select("cap_level", "lots", "won_lots", (F.col("won_lots") / F.col("lots")).alias("win_rate"), "mean_margin"))
+
+
 def upcoming_lots(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Schedule rows of yesterday and the next 30 days, and history rows of the month to date."""
     t = Tables(spark, root)

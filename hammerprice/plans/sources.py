@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hammerprice.sources.csv_files import parse_positional_csv
 from hammerprice.sources.lineage import file_lineage as lineage_of
-from hammerprice.sources.tables import Tables
+from hammerprice.sources.tables import Tables, read_table
 
 
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -14,6 +15,11 @@ def file_lineage(spark: SparkSession, root: str) -> DataFrame:
     return lineage_of(t.raw_listings, t.feed_rows)
 
 
+def read_positional_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the stored load files as text, with its file and line."""
+    return parse_positional_csv(read_table(spark, root, "feed_files"))
+
+
 FILE_LINEAGE_SQL = r"""
 WITH f AS (SELECT file_name FROM raw_listings UNION ALL SELECT file_name FROM feed_rows),
 c AS (SELECT file_name, count(*) AS rows FROM f GROUP BY file_name),

@@ -1,30 +1,51 @@
-"""Load files as they arrive: headerless CSV with the twelve load columns, all text.
+"""Load files: headerless CSV with the twelve load columns, all text.
 
-A load file holds one auction house's rows for one day, so each file is read whole by one
-task and cut into numbered lines; files are spread over tasks, and every line is parsed
-with Spark's own CSV parser. Blank lines are skipped, short rows are padded with nulls,
-fields past the twelfth are dropped, and each row keeps its file name and 1-based line
-number, which is what the merge uses to let the last row of a file win.
+A load file holds one auction house's rows for one day, so one task parses a whole file.
+Fields may be quoted and then hold commas, line breaks and doubled quotes. Each record keeps
+its file and the number of the line it starts on, by which the last record of a file wins.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The load-file columns, in file order.
-LOAD_COLUMNS = ["brand", "model", "trim", "year", "transmission", "fuel", "displacement_cc", "mileage_km",
-                "color", "price", "auction_house", "auction_date"]
+from hammerprice.operators.ingest import LOAD_COLUMNS
+
+
+def records(text: str, width: int) -> Iterator[list]:
+    """[line number, field, ...] of each record, padded with empty fields or cut to ``width`` fields.
+
+    Blank lines and records of empty fields alone are skipped, but their lines count.
+    """
+    lines = csv.reader(io.StringIO(text, newline=""))
+    start = 1
+    for fields in lines:
+        if any(fields):
+            yield [start, *(fields + [""] * width)[:width]]
+        start = lines.line_num + 1
+
+
+def parse_positional_csv(files: DataFrame, columns: list[str] = LOAD_COLUMNS) -> DataFrame:
+    """path, line_no and ``columns`` as text, from files as rows (path, bytes); repeated paths are one file."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            yield pd.DataFrame([[path, *record] for path, data in zip(batch["path"], batch["bytes"])
+                                for record in records(bytes(data or b"").decode("utf-8", "replace"), len(columns))],
+                               columns=["path", "line_no", *columns])
+
+    schema = ", ".join(["path string", "line_no int", *(f"`{c}` string" for c in columns)])
+    return files.select("path", "bytes").dropDuplicates(["path"]).mapInPandas(parse, schema)
 
 
 def read_positional_csv(spark: SparkSession, path: str, columns: list[str] = LOAD_COLUMNS) -> DataFrame:
-    """Rows of every CSV file under ``path``: file_name, row_no, then ``columns`` as strings."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "_line")) \
-        .withColumn("_line", F.regexp_replace("_line", "\r$", "")) \
-        .filter(F.col("_line") != "")
-    return lines.select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("row_no"),
-        F.from_csv("_line", schema, {"mode": "PERMISSIVE"}).alias("_r")).select("file_name", "row_no", "_r.*")
+    """:func:`parse_positional_csv` of every file under ``path``."""
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("content").alias("bytes"))
+    return parse_positional_csv(files, columns)

@@ -1,28 +1,33 @@
-"""Headerless load files: blank lines, short and long rows, quoting and line numbers."""
-
-from hammerprice.sources.csv_files import LOAD_COLUMNS, read_positional_csv
-
-
-def test_read_positional_csv_odd_lines(spark, tmp_path):
-    # Made-up load-file lines for the test.
-    text = (
-        "한울,소린,미분류,2019,자동,가솔린,1598,45200,흰색,12500000,baram,2025-08-03\r\n"
-        "\n"
-        "한울,\"소린, 뉴\",,2020,자동\n"
-        "a,b,c,d,e,f,g,h,i,j,k,l,extra1,extra2\n"
-        "brand,model,trim,year,transmission,fuel,displacement_cc,mileage_km,color,price,auction_house,auction_date\n"
-    )
-    folder = tmp_path / "results"
-    folder.mkdir()
-    (folder / "baram-20250803-normal.csv").write_text(text, encoding="utf-8")
-    (folder / "empty.csv").write_text("", encoding="utf-8")
-    rows = sorted(read_positional_csv(spark, str(folder)).collect(), key=lambda r: (r.file_name, r.row_no))
-    assert [r.row_no for r in rows] == [1, 3, 4, 5]
-    assert all(r.file_name.endswith("baram-20250803-normal.csv") for r in rows)
-    first, short, long_, header = rows
-    assert [first[c] for c in LOAD_COLUMNS] == ["한울", "소린", "미분류", "2019", "자동", "가솔린", "1598", "45200",
-                                                "흰색", "12500000", "baram", "2025-08-03"]
-    assert short.model == "소린, 뉴" and short.year == "2020" and short.transmission == "자동"
-    assert short.trim is None and short.auction_date is None
+"""Headerless load files: blank lines, short and long records, quoting and line numbers."""
+
+from hammerprice.operators.ingest import LOAD_COLUMNS
+from hammerprice.sources.csv_files import parse_positional_csv, read_positional_csv
+
+# Made-up load-file lines for the test.
+TEXT = (
+    "한울,소린,미분류,2019,자동,가솔린,1598,45200,흰색,12500000,baram,2025-08-03\r\n"
+    "\n"
+    "한울,\"소린, \"\"뉴\"\"\n두 줄\",,2020, 자동\n"
+    ",,,\n"
+    "a,b,c,d,e,f,g,h,i,j,k,l,extra1,extra2"
+)
+
+
+def check(rows):
+    rows = sorted(rows, key=lambda r: r.line_no)
+    assert [r.line_no for r in rows] == [1, 3, 6]
+    whole, quoted, long_ = rows
+    assert [whole[c] for c in LOAD_COLUMNS] == TEXT.split("\r\n")[0].split(",")
+    assert quoted.model == '소린, "뉴"\n두 줄' and quoted.transmission == " 자동" and quoted.auction_date == ""
     assert long_.auction_date == "l" and len(long_) == 2 + len(LOAD_COLUMNS)
-    assert header.brand == "brand"
+
+
+def test_read_positional_csv(spark, tmp_path):
+    (tmp_path / "baram-20250803-normal.csv").write_bytes(TEXT.encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    check(read_positional_csv(spark, str(tmp_path)).collect())
+
+
+def test_repeated_files_are_read_once(spark):
+    files = [("a.csv", TEXT.encode())] * 2 + [("b.csv", b""), ("c.csv", None)]
+    check(parse_positional_csv(spark.createDataFrame(files, "path string, bytes binary"), LOAD_COLUMNS).collect())

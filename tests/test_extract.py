@@ -103,3 +103,10 @@ def test_enrich_detail_wins(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.entry_id, r.name, r.year_text, r.mileage_text, r.price_text) == ("E1", "한울 소린", "2022년형", "45,000km", "1,360")
+
+
+def test_rows_of_nested_tables_are_no_records(spark):
+    cells = "".join(f"<td>{i}</td>" for i in range(7))
+    html = f"<table><tr>{cells}</tr><tr><td><table><tr>{cells}</tr></table></td></tr></table>"
+    pages = spark.createDataFrame([(1, "result_list", "http://a/b", html)], "page_id long, kind string, url string, html string")
+    assert extract.result_list_records(pages).count() == 1

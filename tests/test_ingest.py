@@ -74,3 +74,14 @@ def test_write_partitioned_table(spark):
     table = spark.read.parquet(f"{out}/table")
     assert valid > 0 and "auction_month" in table.columns
     assert table.count() == table.select(*ingest.NATURAL_KEY).distinct().count()
+
+
+def test_numbers_too_large_reject_their_own_row_only(spark):
+    # Made-up load-file rows; the second holds numbers beyond the columns' types.
+    row = ["한울", "소린", None, "2019", "자동", "가솔린", "1598", "45200", "흰색", "12500000", "baram", "2025-08-03"]
+    large = row[:6] + ["3000000000", "9" * 12, "흰색", "9" * 30, "baram", "2025-08-03"]
+    rows = [("results/a.csv", i, dt.datetime(2025, 8, 4), *r) for i, r in enumerate([row, large])]
+    feed = spark.createDataFrame(rows, "file_name string, row_no int, arrived_at timestamp, " + ", ".join(
+        f"{c} string" for c in ingest.LOAD_COLUMNS))
+    assert [(r.row_no, r.reasons) for r in ingest.rejects(feed).collect()] == [(1, ["bad_cc", "bad_km", "bad_price"])]
+    assert ingest.latest_valid(feed, "results").count() == 1

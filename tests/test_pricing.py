@@ -69,3 +69,11 @@ def test_options_change_result(spark):
     a = jobs.bid_caps(spark, root).agg(F.sum("bid_cap")).first()[0]
     b = jobs.bid_caps(spark, root, CapOptions(quantile=0.5)).agg(F.sum("bid_cap")).first()[0]
     assert a > b
+
+
+def test_backtest_covers_the_held_out_month(spark):
+    root = data_root("sf0.001")
+    rows = jobs.bid_cap_backtest(spark, root).collect()
+    month = spark.read.parquet(f"{root}/auction_results.parquet").filter("date_format(auction_date, 'yyyyMM') = '202508'")
+    assert sum(r.lots for r in rows) == month.count() > 0
+    assert all(r.win_rate == r.won_lots / r.lots and (r.mean_margin is None) == (r.won_lots == 0) for r in rows)

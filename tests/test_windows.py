@@ -17,6 +17,13 @@ def test_global_running_total_matches_python(spark):
         assert got[i] == (acc, p)
 
 
+def test_running_total_of_many_rows_with_other_columns(spark):
+    n = 300_000
+    rows = spark.range(n).select("id", F.lit(2).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    got = global_running_total(rows.orderBy("note"), ["id"], "v")
+    assert got.filter("pos = id + 1 and running_total = 2 * pos").select("note").distinct().count() == n
+
+
 def test_prefix_join_equals_comparison_join(spark):
     rng = random.Random(11)
     vals = [(i, rng.randint(1, 20)) for i in range(500)]
