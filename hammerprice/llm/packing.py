@@ -8,11 +8,13 @@ bucket of equal lengths.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,18 +24,39 @@ _FLUSH_BYTES = 16 << 20
 _WHITE_SPACE_TO_PYTHON_ALONE = "\x1c\x1d\x1e\x1f"
 
 
+#: The tokenizer's own split of a word.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Below this character lower-casing is the same everywhere and texts are already normalised.
+AFTER_LATIN = "\u0250"
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: Byte-level tokenizers write each visible byte as its character, and the others as those from 256 on.
+BYTE_LETTERS = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer whose tokens never span white space.
+    """Token ids of whole texts from the lower-casing word tokenizer, whose tokens never span white space.
 
-    Texts repeat their words, so each word between white space is tokenized once and kept. The
-    cache is emptied when full, which costs time but changes nothing.
+    Texts repeat their words, so each word between white space is tokenized once and kept. Of Latin
+    words the parts between signs are kept as well, since they come with many signs and
+    in both cases. The caches are emptied when full, which costs time but changes nothing.
     """
 
     def __init__(self, path: str, cached_words: int = 500_000):
         self.path, self.cached_words = path, cached_words
         self.ids: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.tokenizer: Tokenizer | None = None
 
+    def latin_word(self, word: str) -> bytes:
+        found = []
+        for part in PARTS.findall(word.lower()):
+            ids = self.parts.get(part)
+            if ids is None:
+                letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = self.parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            found.append(ids)
+        return b"".join(found)
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not text:
@@ -45,7 +68,14 @@ class WordTokenizer:
         words, ids = text.split(), self.ids
         if len(ids) > self.cached_words:
             ids.clear()
-        new = [w for w in set(words) if w not in ids]
+            self.parts.clear()
+        new = []
+        for word in set(words):
+            if word not in ids:
+                if max(word) < AFTER_LATIN and "<|" not in word:
+                    ids[word] = self.latin_word(word)
+                else:
+                    new.append(word)
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             ids[word] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(ids.__getitem__, words))
