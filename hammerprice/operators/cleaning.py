@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hammerprice.functions.dates import make_date_or_null
 from hammerprice.functions.numbers import NUMBER, digits_of, money_won
 from hammerprice.functions.text import strip
+from hammerprice.operators.ingest import LOAD_COLUMNS
 
 # Sites whose bare price numbers are in units of 10,000 won.
 MAN_WON_SOURCES = ("saebyeok",)
@@ -23,17 +24,22 @@ def unit_number(col: Column, unit: str) -> Column:
     return F.when(m != "", F.regexp_replace(m, ",", "").try_cast("bigint")).otherwise(digits_of(col))
 
 
-def clean_numeric(raw: DataFrame) -> DataFrame:
+def numeric_columns() -> dict[str, Column]:
+    """Prices in won, cc, km and year from the site texts of a raw listing."""
     mult = F.when(F.col("source").isin(*MAN_WON_SOURCES), F.lit(10000)).otherwise(F.lit(1))
     year = F.regexp_extract(F.col("year_text"), r"([0-9]{4})", 1)
-    return raw.select(
-        "file_name", "row_no",
-        money_won(F.col("price_text"), mult).alias("price_won"),
-        money_won(F.col("reserve_text"), mult).alias("reserve_won"),
-        unit_number(F.col("displacement_text"), "cc").try_cast("int").alias("displacement_cc"),
-        unit_number(F.col("mileage_text"), "km").try_cast("int").alias("mileage_km"),
-        F.when(year != "", year.cast("int")).alias("year"),
-    ).dropDuplicates(["file_name", "row_no"])
+    return {
+        "price_won": money_won(F.col("price_text"), mult),
+        "reserve_won": money_won(F.col("reserve_text"), mult),
+        "displacement_cc": unit_number(F.col("displacement_text"), "cc").try_cast("int"),
+        "mileage_km": unit_number(F.col("mileage_text"), "km").try_cast("int"),
+        "year": F.when(year != "", year.cast("int")),
+    }
+
+
+def clean_numeric(raw: DataFrame) -> DataFrame:
+    return raw.dropDuplicates(["file_name", "row_no"]).select(
+        "file_name", "row_no", *(value.alias(c) for c, value in numeric_columns().items()))
 
 
 def _hhmm(h: Column, m: Column) -> Column:
@@ -64,8 +70,8 @@ def parse_site_date(text: Column, fetched_at: Column) -> Column:
 
 def clean_dates(raw: DataFrame) -> DataFrame:
     p = parse_site_date(F.col("date_text"), F.col("fetched_at"))
-    return raw.select("file_name", "row_no", p["auction_date"].alias("auction_date"),
-                      p["auction_time"].alias("auction_time")).dropDuplicates(["file_name", "row_no"])
+    return raw.dropDuplicates(["file_name", "row_no"]).select(
+        "file_name", "row_no", p["auction_date"].alias("auction_date"), p["auction_time"].alias("auction_time"))
 
 
 def _split2(col: Column, sep: str = "/"):
@@ -73,24 +79,23 @@ def _split2(col: Column, sep: str = "/"):
     return strip(F.get(parts, 0)), strip(F.get(parts, 1))
 
 
-def split_compound(raw: DataFrame) -> DataFrame:
-    ft = F.col("fuel_transmission")
+def compound_columns() -> dict[str, Column]:
+    """Fuel, transmission, year and gear from fields in which sites join two of them by a slash."""
+    ft, yt = F.col("fuel_transmission"), F.col("year_text")
     ft_a, ft_b = _split2(ft)
-    has_slash = ft.contains("/")
-    fuel_raw = F.when(ft.isNotNull(), F.when(has_slash, ft_a)).otherwise(F.col("fuel"))
-    trans = F.when(ft.isNotNull(), F.when(has_slash, ft_b).otherwise(strip(ft))).otherwise(F.col("transmission"))
-    fuel = strip(F.substring_index(fuel_raw, "(", 1))
-    yt = F.col("year_text")
     y_a, y_b = _split2(yt)
-    return raw.select(
-        "file_name", "row_no", fuel.alias("fuel"), trans.alias("transmission"),
-        F.when(yt.contains("/"), y_a).otherwise(strip(yt)).alias("year_part"),
-        F.when(yt.contains("/"), y_b).alias("gear_part"),
-    ).dropDuplicates(["file_name", "row_no"])
+    fuel = F.when(ft.isNotNull(), F.when(ft.contains("/"), ft_a)).otherwise(F.col("fuel"))
+    return {
+        "fuel": strip(F.substring_index(fuel, "(", 1)),
+        "transmission": F.when(ft.isNotNull(), F.when(ft.contains("/"), ft_b).otherwise(strip(ft))).otherwise(F.col("transmission")),
+        "year_part": F.when(yt.contains("/"), y_a).otherwise(strip(yt)),
+        "gear_part": F.when(yt.contains("/"), y_b),
+    }
 
 
-LOAD_TEXT_COLUMNS = ["brand", "model", "trim", "year", "transmission", "fuel", "displacement_cc", "mileage_km",
-                     "color", "price", "auction_house", "auction_date"]
+def split_compound(raw: DataFrame) -> DataFrame:
+    return raw.dropDuplicates(["file_name", "row_no"]).select(
+        "file_name", "row_no", *(value.alias(c) for c, value in compound_columns().items()))
 
 
 def conform_sources(normalized: DataFrame, price_field: str = "price_won") -> DataFrame:
@@ -101,26 +106,17 @@ def conform_sources(normalized: DataFrame, price_field: str = "price_won") -> Da
     goes to the trim field, the source becomes the auction house and dates are written
     yyyy-MM-dd. ``price_field`` picks the price (results) or the reserve (schedules).
     """
-    nums = clean_numeric(normalized).drop("year")
-    dates = clean_dates(normalized)
-    parts = split_compound(normalized)
-    rows = normalized.dropDuplicates(["file_name", "row_no"])
-    j = rows.join(nums, ["file_name", "row_no"]).join(dates, ["file_name", "row_no"]) \
-        .join(parts.select("file_name", "row_no", F.col("fuel").alias("_fuel"), F.col("transmission").alias("_trans"),
-                           "year_part"), ["file_name", "row_no"])
-    year = F.regexp_extract(F.col("year_part"), r"([0-9]{4})", 1)
-    return j.select(
-        "file_name", "row_no",
-        F.col("brand"), F.col("model"), F.col("vehicle_class").alias("trim"),
-        F.when(year != "", year).alias("year"),
-        F.col("_trans").alias("transmission"), F.col("_fuel").alias("fuel"),
-        F.col("displacement_cc").cast("string").alias("displacement_cc"),
-        F.col("mileage_km").cast("string").alias("mileage_km"),
-        strip(F.col("color")).alias("color"),
-        F.col(price_field).cast("string").alias("price"),
-        F.col("source").alias("auction_house"),
-        F.date_format("auction_date", "yyyy-MM-dd").alias("auction_date"),
-    )
+    numbers, parts = numeric_columns(), compound_columns()
+    year = F.regexp_extract(parts["year_part"], r"([0-9]{4})", 1)
+    fields = {
+        "brand": F.col("brand"), "model": F.col("model"), "trim": F.col("vehicle_class"), "year": F.when(year != "", year),
+        "transmission": parts["transmission"], "fuel": parts["fuel"],
+        "displacement_cc": numbers["displacement_cc"].cast("string"), "mileage_km": numbers["mileage_km"].cast("string"),
+        "color": strip(F.col("color")), "price": numbers[price_field].cast("string"), "auction_house": F.col("source"),
+        "auction_date": F.date_format(parse_site_date(F.col("date_text"), F.col("fetched_at"))["auction_date"], "yyyy-MM-dd"),
+    }
+    return normalized.dropDuplicates(["file_name", "row_no"]).select(
+        "file_name", "row_no", *(fields[c].alias(c) for c in LOAD_COLUMNS))
 
 
 def union_batches(batches: Sequence[DataFrame], preferred: Sequence[str] | None = None,

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.config import CapOptions
+from hammerprice.session import ensure_checkpoint_dir
 
 CELL = ["brand", "model", "year", "disp_bin", "mile_bin"]
 # Grouping levels from the full cell to the whole market, most specific first.
@@ -173,10 +174,12 @@ def caps_for_lots(results: DataFrame, schedule: DataFrame, opts: CapOptions,
                   quantiles: Sequence[float]) -> DataFrame:
     """Caps of every scheduled lot for several quantiles sharing the other options.
 
-    One history pass feeds every quantile. Returns one row per lot and quantile with
-    schedule_id, quantile, bid_cap, cap_n and cap_level.
+    One history pass feeds every quantile and level: the levels, far fewer rows than the
+    history, are checkpointed and then joined once each. Returns one row per lot and quantile
+    with schedule_id, quantile, bid_cap, cap_n and cap_level.
     """
-    levels = cap_levels_multi(prepared_history(results, opts), quantiles)
+    ensure_checkpoint_dir(results.sparkSession)
+    levels = cap_levels_multi(prepared_history(results, opts), quantiles).checkpoint()
     lots = with_bins(schedule, opts.disp_bin, opts.mile_bin).select("schedule_id", *CELL)
 
     near = nearest_cells(lots, levels.filter(F.col("level") == "cell"), opts)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.operators import ingest
+from hammerprice.operators import cleaning, ingest, names
+from hammerprice.session import ensure_checkpoint_dir
+from hammerprice.sources.csv_files import RAW_ALIASES, field_named, parse_headed_csv
+from hammerprice.sources.lineage import parse_file_name
+from hammerprice.sources.sinks import write_zone_csv
 from hammerprice.sources.tables import Tables
 
 
@@ -28,16 +34,84 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_to_table(spark: SparkSession, feed_rows: DataFrame, existing: DataFrame, kind: str,
                     table_path: str, quarantine_path: str) -> int:
-    """Batch load: write the merged table partitioned by auction month, quarantine
-    rejected rows with reasons, and return the number of valid input rows."""
-    coerced = ingest.coerce(ingest.feed_of(feed_rows, kind), kind)
+    """Batch load of the feed rows of one kind; see :func:`load_table`."""
+    return load_table(ingest.feed_of(feed_rows, kind), existing, kind, table_path, quarantine_path)
+
+
+def load_table(rows: DataFrame, existing: DataFrame, kind: str, table_path: str, quarantine_path: str) -> int:
+    """Write the merged table partitioned by auction month, quarantine rejected rows with their
+    reasons, and return the number of valid input rows."""
+    coerced = ingest.coerce(rows, kind)
     (coerced.filter(F.size("reasons") > 0).select("file_name", "row_no", F.lit(kind).alias("kind"), "reasons")
      .write.mode("overwrite").parquet(quarantine_path))
-    valid = coerced.filter(F.size("reasons") == 0).count()
-    merged = ingest.merge(existing, feed_rows, kind)
-    (merged.withColumn("auction_month", F.date_format("auction_date", "yyyy-MM"))
-     .repartition("auction_month").write.mode("overwrite").partitionBy("auction_month").parquet(table_path))
-    return valid
+    merged = ingest.merge_rows(existing, rows, kind).withColumn("auction_month", F.date_format("auction_date", "yyyy-MM"))
+    # Ranges keep the rows of a month together, but split one that is too large for a task.
+    (merged.repartitionByRange("auction_month", *ingest.NATURAL_KEY)
+     .write.mode("overwrite").partitionBy("auction_month").parquet(table_path))
+    return coerced.filter(F.size("reasons") == 0).count()
+
+
+#: Where the fields of a raw listing stand: the canonical header names first, then those of some sites only.
+SITE_NAMES = {
+    "brand_hint": [*RAW_ALIASES["brand"], "제조사"],
+    "name_text": [*RAW_ALIASES["model"], "차량정보", "차량명"],
+    "year_text": [*RAW_ALIASES["year"], "연식"],
+    "displacement_text": RAW_ALIASES["displacement_cc"],
+    "mileage_text": RAW_ALIASES["mileage_km"],
+    "price_text": [*RAW_ALIASES["winning_price"], "낙찰가(만원)"],
+    "date_text": [*RAW_ALIASES["auction_date"], "경매일"],
+    "transmission": ["변속기"],
+    "fuel": ["연료"],
+    "color": ["색상"],
+}
+
+
+def listings_of_files(raw_files: DataFrame) -> DataFrame:
+    """The records of raw CSV files of every site as raw listings, their texts unchanged."""
+    rows = parse_headed_csv(raw_files, keep=("source", "arrived_at"))
+    return rows.select("source", F.col("path").alias("file_name"), F.col("line_no").alias("row_no"), "arrived_at",
+                       *(field_named(*names).alias(c) for c, names in SITE_NAMES.items()),
+                       F.lit(None).cast("string").alias("reserve_text"))
+
+
+def load_rows(normalized: DataFrame) -> DataFrame:
+    """Name-normalised listings of :func:`listings_of_files` as load-file rows with their arrival."""
+    numbers = cleaning.numeric_columns()
+    day = cleaning.parse_site_date(F.col("date_text"), F.col("arrived_at"))["auction_date"]
+    return normalized.select(
+        *ingest.STAMP, "brand", "model", F.col("vehicle_class").alias("trim"), numbers["year"].cast("string").alias("year"),
+        "transmission", "fuel", *(numbers[c].cast("string").alias(c) for c in ("displacement_cc", "mileage_km")), "color",
+        numbers["price_won"].cast("string").alias("price"), F.col("source").alias("auction_house"),
+        F.date_format(day, "yyyy-MM-dd").alias("auction_date"))
+
+
+def ingest_raw_files(spark: SparkSession, root: str, folder: str) -> int:
+    """Take the raw CSV files of all sites through naming, conforming and validation into the result table.
+
+    Writes the name-normalised zone as CSV per source and day, the rejected rows with their reasons
+    and the merged table under ``folder`` (``zone``, ``rejects``, ``results``), and returns the number
+    of valid input rows. A rerun replaces what it writes.
+    """
+    t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    normalized = names.normalize_names(listings_of_files(t.raw_files), t.brand_aliases, t.model_aliases,
+                                       t.model_classes).checkpoint()
+    write_name_zone(normalized, f"{folder}/zone")
+    return load_table(load_rows(normalized), t.auction_results, "results", f"{folder}/results", f"{folder}/rejects")
+
+
+def write_name_zone(normalized: DataFrame, path: str) -> None:
+    """The name-normalised zone as CSV, one folder per source and day; days without rows keep what they have."""
+    day = parse_file_name(F.col("file_name"))["dt"]
+    columns = ["file_name", "row_no", "name_text", "brand_hint", "brand", "model", "vehicle_class"]
+    write_zone_csv(normalized.select("source", day.alias("dt"), *columns), path, sort_cols=("source", "dt", "file_name", "row_no"))
+
+
+def raw_files_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """auction_results merged with the raw CSV files of all sites, through a run of :func:`ingest_raw_files`."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/raw-ingest-{uuid.uuid4()}"
+    ingest_raw_files(spark, root, folder)
+    return spark.read.parquet(f"{folder}/results").select(*ingest.table_columns("results"))
 
 
 _COERCE_SQL = """

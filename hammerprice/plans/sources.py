@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hammerprice.sources.csv_files import parse_positional_csv
+from hammerprice.sources import csv_files
 from hammerprice.sources.lineage import file_lineage as lineage_of
 from hammerprice.sources.tables import Tables, read_table
 
@@ -17,7 +17,17 @@ def file_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 def read_positional_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the stored load files as text, with its file and line."""
-    return parse_positional_csv(read_table(spark, root, "feed_files"))
+    return csv_files.parse_positional_csv(read_table(spark, root, "feed_files"))
+
+
+def read_raw_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the raw listing files as text, with its file's header, its file and line."""
+    return csv_files.parse_headed_csv(read_table(spark, root, "raw_files"))
+
+
+def canonical_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The raw records of every site under the same nine column names."""
+    return csv_files.canonical_columns(read_raw_csv(spark, root))
 
 
 FILE_LINEAGE_SQL = r"""

@@ -16,6 +16,8 @@ AUCTION_TABLES = (
     "model_aliases",
     "model_classes",
     "crawl_files",
+    "feed_files",
+    "raw_files",
 )
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hammerprice.operators import cleaning
+from hammerprice.operators.ingest import LOAD_COLUMNS
 from hammerprice.plans import cleaning as jobs
 from hammerprice.sources.json_records import read_json_records
 from tests.helpers import assert_matches_sql, data_root
@@ -92,7 +93,7 @@ def test_conform_feeds_ingest(spark):
     from hammerprice.operators import ingest
     root = data_root("sf0.001")
     rows = jobs.conform_raw_listings(spark, root)
-    assert rows.columns[2:] == cleaning.LOAD_TEXT_COLUMNS
+    assert rows.columns[2:] == LOAD_COLUMNS
     coerced = ingest.coerce(rows.withColumn("arrived_at", F.current_timestamp()), "results")
     ok = coerced.filter(F.size("reasons") == 0).count()
     assert ok > 0.5 * rows.count()

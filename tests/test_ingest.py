@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.operators import ingest
 from hammerprice.plans import ingest as jobs
+from hammerprice.sources.csv_files import parse_headed_csv
 from tests.helpers import assert_matches_sql, data_root, duck, rows_of
 
 FEED_SCHEMA = ("file_name string, row_no int, arrived_at timestamp, brand string, model string, trim string, "
@@ -85,3 +86,33 @@ def test_numbers_too_large_reject_their_own_row_only(spark):
         f"{c} string" for c in ingest.LOAD_COLUMNS))
     assert [(r.row_no, r.reasons) for r in ingest.rejects(feed).collect()] == [(1, ["bad_cc", "bad_km", "bad_price"])]
     assert ingest.latest_valid(feed, "results").count() == 1
+
+
+def test_raw_files_reach_the_result_table(spark, tmp_path):
+    root = data_root("sf0.001")
+    key = ["result_id", "created_at", *ingest.NATURAL_KEY]
+    valid = jobs.ingest_raw_files(spark, root, str(tmp_path))
+    first = spark.read.parquet(f"{tmp_path}/results").select(*ingest.table_columns("results")).toPandas()
+    rejected = spark.read.parquet(f"{tmp_path}/rejects").count()
+    n_records = parse_headed_csv(spark.read.parquet(f"{root}/raw_files.parquet")).count()
+    assert valid > 0 and valid + rejected == n_records
+    zone = spark.read.options(header=True, multiLine=True).csv(f"{tmp_path}/zone")
+    assert zone.count() == n_records and {"source", "dt"} <= set(zone.columns)
+    assert not first.duplicated(ingest.NATURAL_KEY).any()
+    old = duck(root).execute("SELECT * FROM auction_results").df()
+    assert set(old["result_id"]) <= set(first["result_id"]) and len(first) > len(old)
+    assert jobs.ingest_raw_files(spark, root, str(tmp_path)) == valid
+    again = spark.read.parquet(f"{tmp_path}/results").toPandas()
+    assert rows_of(again, key) == rows_of(first, key)
+
+
+def test_raw_prices_follow_the_unit_of_the_site(spark):
+    # Made-up listing files of two sites.
+    files = [("raw/s/saebyeok-20240526-raw.csv", "saebyeok", "경매일,브랜드,차량정보,연식,낙찰가(만원),연료\n2024.05.26,B,M,2021년식,\"2,287\",LPG"),
+             ("raw/h/haneul-20240526-raw.csv", "haneul", "브랜드,차량명,낙찰가,경매종료일\nB,M,\"6,480,000원\",2024-05-26 15:00")]
+    files = spark.createDataFrame([(p, s, dt.datetime(2024, 5, 27), bytearray(b.encode())) for p, s, b in files],
+                                  "path string, source string, arrived_at timestamp, bytes binary")
+    named = jobs.listings_of_files(files).withColumns({c: F.lit("x") for c in ("brand", "model", "vehicle_class")})
+    got = {r.auction_house: r for r in jobs.load_rows(named).collect()}
+    assert (got["saebyeok"].price, got["saebyeok"].year, got["saebyeok"].fuel) == ("22870000", "2021", "LPG")
+    assert (got["haneul"].price, got["haneul"].auction_date, got["haneul"].fuel) == ("6480000", "2024-05-26", None)

@@ -6,6 +6,7 @@ from hammerprice.operators import ingest
 from hammerprice.plans import names as name_jobs
 from hammerprice.streaming import names as name_stream
 from hammerprice.streaming import upsert
+from hammerprice.sources.csv_files import parse_positional_csv
 from tests.helpers import data_root
 
 
@@ -56,3 +57,22 @@ def test_a_file_in_two_batches_keeps_all_rows(spark, tmp_path):
         name_stream.start_name_stream(spark, landing, root, zone, ckpt).awaitTermination()
     want = name_jobs.normalize_listing_names(spark, root).filter(F.col("source") == "baram")
     assert _rows(name_stream.read_zone(spark, zone)) == _rows(want)
+
+
+def test_file_counts_survive_restart_and_repeated_files(spark, tmp_path):
+    root = data_root("sf0.001")
+    files = spark.read.parquet(f"{root}/feed_files.parquet").select("path", "arrived_at", "bytes")
+    empty = spark.createDataFrame([("results/inbox/empty-20250803-normal.csv", dt.datetime(2025, 8, 4), bytearray())], files.schema)
+    files = files.unionByName(empty)
+    landing, work, ckpt = (str(tmp_path / x) for x in ["landing", "work", "ckpt"])
+    tables = {kind: str(tmp_path / kind) for kind in ("results", "schedule")}
+    for kind, path in tables.items():
+        upsert.initialize_table(spark.read.parquet(f"{root}/auction_{kind}.parquet"), path, kind)
+    for _ in range(2):  # the second time every file is delivered again
+        files.repartition(2, "path").write.mode("append").parquet(landing)
+        upsert.start_file_stream(spark, landing, tables, work, ckpt, 2).awaitTermination()
+    got = {r.path: r for r in upsert.file_counts(spark, work).collect()}
+    records = {r.path: r["count"] for r in parse_positional_csv(files).groupBy("path").count().collect()}
+    assert len(got) == files.select("path").distinct().count()
+    assert {p: r.valid_rows + r.rejected_rows for p, r in got.items()} == {p: records.get(p, 0) for p in got}
+    assert all(p.startswith(r.kind + "/") for p, r in got.items()) and sum(r.valid_rows for r in got.values()) > 0
