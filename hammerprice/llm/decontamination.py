@@ -131,3 +131,35 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
                                        spans.alias("spans"), F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
             .select("doc_id", "n_words", covered.alias("n_hit"), "items")
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words"))))
+
+
+def proximity_matches(docs: DataFrame, items: DataFrame, window: int = 13, slack: int = 5) -> DataFrame:
+    """(doc_id, item_id): items of which all words of a window stand close together in a document, in any order.
+
+    Close means within ``slack`` words more than the window has. This finds reworded passages that
+    no exact phrase gives away. Like there, only the rarest term of each window is looked up.
+    """
+    indexed = item_words(items)
+    ensure_checkpoint_dir(docs.sparkSession)
+    terms = anchors(indexed, term_frequencies(docs, indexed), window).checkpoint()
+    postings = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("*", F.posexplode("words").alias("at", "word"))
+    span = F.col("length") + slack
+    first = F.greatest(F.col("at") - span + 1, F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), F.size("stretch") - F.col("length")),
+                          lambda i: F.slice("stretch", i + 1, F.col("length")))
+
+    def holds_window(words: Column) -> Column:
+        return F.exists("windows", lambda window: F.size(F.array_except(window, words)) == 0)
+
+    found = []
+    for part in blocks(terms, "term", TERMS_PER_BROADCAST):
+        places = (postings.join(F.broadcast(part), plain(F.col("word")) == F.col("term"))
+                  .select("doc_id", "item_id", windows.alias("windows"), span.alias("span"), (F.col("at") - first).alias("before"),
+                          F.transform(F.slice("words", first + 1, F.col("at") - first + span), plain).alias("around")))
+        spans = F.sequence(F.lit(0), F.col("before"))
+        found.append(places.filter(holds_window(F.col("around")))
+                     .filter(F.exists(spans, lambda i: holds_window(F.slice("around", i + 1, F.col("span"))))))
+    matches = found[0]
+    for more in found[1:]:
+        matches = matches.unionByName(more)
+    return matches.select("doc_id", "item_id").distinct()

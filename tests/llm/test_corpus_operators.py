@@ -157,6 +157,27 @@ def test_contamination_matches_a_plain_search(spark):
     assert none.count() == len(docs) and none.filter("contaminated or n_hit > 0").count() == 0
 
 
+def test_proximity_matches_equal_a_plain_search(spark):
+    random = np.random.default_rng(6)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(random.choice(vocabulary, 7))) for i in range(5)] + [(9, "solo"), (10, None)]
+    docs = [(100, None), (101, ""), (102, "a Solo b")]
+    for i in range(60):
+        mixed = [*random.permutation(items[i % 5][1].split()), *random.choice(vocabulary, random.integers(0, 5))]
+        docs.append((i, " ".join([*random.choice(vocabulary, 9), *random.permutation(mixed), *random.choice(vocabulary, 9)])))
+    want = set()
+    for doc_id, text in docs:
+        words = (text or "").lower().split()
+        for item_id, item in items:
+            own = (item or "").split()
+            n = min(5, len(own))
+            windows = [set(own[i:i + n]) for i in range(len(own) - n + 1)] if own else []
+            want |= {(doc_id, item_id) for w in windows for s in range(len(words)) if w <= set(words[s:s + n + 2])}
+    got = decontamination.proximity_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"), window=5, slack=2)
+    assert {tuple(r) for r in got.collect()} == want and len(want) > 30
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head>
 <body class="has-sidebar"><header><h2>Site name</h2></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav>
 <div class="cookie-notice">We use cookies on this site.</div><div class="ad">Buy now</div>
