@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hammerprice.sources import csv_files
+from hammerprice.session import ensure_checkpoint_dir
+from hammerprice.sources import csv_files, sinks
 from hammerprice.sources.lineage import file_lineage as lineage_of
 from hammerprice.sources.tables import Tables, read_table
 
@@ -30,6 +33,13 @@ def canonical_columns(spark: SparkSession, root: str) -> DataFrame:
     return csv_files.canonical_columns(read_raw_csv(spark, root))
 
 
+def crawled_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Write the crawled JSON documents as one CSV file per source and day, and read all records back."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/zones/crawled-{uuid.uuid4().hex[:12]}"
+    sinks.write_crawls(read_table(spark, root, "json_files"), path)
+    return csv_files.read_crawls(spark, path)
+
+
 FILE_LINEAGE_SQL = r"""
 WITH f AS (SELECT file_name FROM raw_listings UNION ALL SELECT file_name FROM feed_rows),
 c AS (SELECT file_name, count(*) AS rows FROM f GROUP BY file_name),

@@ -87,6 +87,16 @@ def parse_headed_csv(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                        F.transform("header", lambda _, i: F.get("_r.fields", i)).alias("fields"))
 
 
+def read_crawls(spark: SparkSession, path: str) -> DataFrame:
+    """source, dt, row_no, header and fields of every record in a zone of one headed file per source and day."""
+    if "source" not in spark.read.text(path).columns:  # nothing was written yet
+        return spark.createDataFrame([], "source string, dt date, row_no int, header array<string>, fields array<string>")
+    files = spark.read.schema("value string, source string, dt date").text(path, wholetext=True)
+    rows = (files.select("source", "dt", csv_records(F.col("value").cast("binary")).alias("_all"))
+            .select("source", "dt", F.get("_all", F.lit(0))["fields"].alias("header"), F.posexplode("_all").alias("row_no", "_r")))
+    return rows.filter("row_no > 0").select("source", "dt", "row_no", "header", "_r.fields")
+
+
 def field_named(*names: str) -> Column:
     """The field under the first of ``names`` that the header has, ignoring case and outer white space.
 

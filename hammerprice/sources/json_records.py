@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,3 +38,46 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | str,
     reader = spark.read.option("wholetext", True) if document_per_file else spark.read
     files = reader.text(path).withColumn("source_file", F.col("_metadata.file_path"))
     return records_from_text(files, schema)
+
+
+def crawled_records(body: str | None) -> list[dict]:
+    """The records of one crawl document with numbers as written; none if it is broken.
+
+    Records are the items of a list, the values of an object that holds objects only, or else
+    the items of an object's "data" list. Items that are not objects are dropped.
+    """
+    try:
+        found = json.loads(body or "", parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
+        return []
+    if isinstance(found, dict):
+        found = list(found.values()) if all(isinstance(v, dict) for v in found.values()) else found.get("data")
+    return [r for r in found if isinstance(r, dict)] if isinstance(found, list) else []
+
+
+def records_as_csv(records: list[dict]) -> str | None:
+    """CSV text with a header line: the first record's keys in their order, then all others sorted.
+
+    Null and missing values are empty. None if no record has a key.
+    """
+    keys = list(records[0]) if records else []
+    keys += sorted({key for record in records for key in record}.difference(keys))
+    if not keys:
+        return None
+    out = io.StringIO()
+    rows = csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator="\n")
+    rows.writerow(keys)
+    for record in records:
+        values = (record.get(key) for key in keys)
+        rows.writerow(["" if v is None else v if isinstance(v, str) else json.dumps(v, ensure_ascii=False) for v in values])
+    return out.getvalue().removesuffix("\n").encode("utf-8", "replace").decode()
+
+
+def crawl_csv(body: Column) -> Column:
+    """The records of each crawl document as CSV text; null for crawls without records."""
+
+    @F.pandas_udf("string")
+    def convert(bodies: pd.Series) -> pd.Series:
+        return pd.Series([records_as_csv(crawled_records(body)) for body in bodies], dtype=object)
+
+    return convert(body)

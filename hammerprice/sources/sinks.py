@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hammerprice.sources.json_records import crawl_csv
+
 # Zone CSV: header line, values kept exactly, '\\N' marks null and '""' an empty string.
 ZONE_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                     "nullValue": "\\N"}
@@ -31,6 +33,17 @@ def write_zone_csv(df: DataFrame, path: str, partition_cols=("source", "dt"), so
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def write_crawls(crawls: DataFrame, path: str) -> None:
+    """One CSV file per source and day from crawl documents (path, source, dt, arrived_at, body).
+
+    Every file has the header of its own records. Of several crawls of a day the last one with records
+    stands. A rerun replaces only the days it holds records of.
+    """
+    files = crawls.select("source", "dt", F.struct("arrived_at", "path").alias("arrival"), crawl_csv(F.col("body")).alias("value"))
+    (files.filter(F.col("value").isNotNull()).groupBy("source", "dt").agg(F.max_by("value", "arrival").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "dt").text(path))
+
+
 def write_json_snapshot(df: DataFrame, path: str, run_day: dt.date, by: str = "report") -> None:
     """JSON Lines snapshot for the run day, one folder per report; reruns replace that day."""
     spark = df.sparkSession
