@@ -53,9 +53,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def likelihood_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The pseudo-likelihood of every document under a network trained on all of them."""
     docs = read_table(spark, root, "documents")
-    network = spark.sparkContext.broadcast(pseudo_likelihood.fit(docs))
-    return (docs.select("doc_id", pseudo_likelihood.scores(F.col("text"), network).alias("s"))
-            .select("doc_id", "s.*", F.try_divide("s.log_likelihood", "s.n_tokens").alias("per_token")))
+    counts = pseudo_likelihood.word_counts(docs).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    network = spark.sparkContext.broadcast(pseudo_likelihood.fit(docs, counts, total))
+    return (pseudo_likelihood.scores(docs, network, counts, total)
+            .withColumn("per_token", F.try_divide("log_likelihood", "n_tokens")))
 
 
 def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,136 +1,234 @@
 """Language-model scores by masked pseudo-likelihood.
 
-A small network predicts each token from the tokens on both sides of it, and a document's score
-is the sum of these conditional log-probabilities. Tokens are hashed words. The network
-predicts the class of a token: frequent words are classes of their own, others share one with
-words of the same ending. Within its class a token has its share of the corpus. As the
-network sees classes only, counts of the windows of the whole corpus are all it needs to be
-trained on every token.
+A document's score is the sum of the log-probabilities of its words, each given the words on both
+sides of it. The probability of a word in a context is its share of the corpus, times exp(fit) of
+word and context, over the mean of exp(fit) of all words of the corpus. Shares are counts of the
+words themselves, in a table that grows with the corpus and is joined to the documents. The fit comes
+from a network of fixed size, trained on every word of every document: each word has a vector
+as a neighbour and one as a candidate, both sums of one vector hashed from the word and one from its
+ending. The mean is taken over the most frequent words and a weighted sample of the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENDINGS, WORDS = 32, 2048  # hash ranges; a token is ending * WORDS + word
-TOKENS = ENDINGS * WORDS
-SCORES = "struct<n_tokens:long,log_likelihood:double>"
-
+from hammerprice.llm.common import bounded_sample
 
+ENDINGS, WORDS = 1 << 13, 1 << 15  # hash ranges; a token is ending * WORDS + word, and 0 stands between texts
+SIDE = 3  # words seen on each side
 CACHED_WORDS = 400_000
 _token_of: dict[str, int] = {}
 
 
-def tokens_of(text: str | None) -> np.ndarray:
-    """The hashed words of a text, as numbers below ``TOKENS``."""
-    words = text.split() if text else []
+def words_of(text: str | None) -> list[str]:
+    return text.lower().split() if text else []
+
+
+def tokens_of(words: list[str]) -> np.ndarray:
+    """The hashed words, as positive numbers."""
     if len(_token_of) > CACHED_WORDS:
         _token_of.clear()
-    for word in [w for w in set(words) if w not in _token_of]:
-        plain = word.lower().encode("utf-8", "replace")
-        _token_of[word] = crc32(plain[-3:]) % ENDINGS * WORDS + crc32(plain) % WORDS
+    for word in set(words).difference(_token_of):
+        plain = word.encode("utf-8", "replace")
+        _token_of[word] = (crc32(word[-3:].encode("utf-8", "replace")) % (ENDINGS - 1) + 1) * WORDS + crc32(plain) % (WORDS - 1) + 1
     return np.fromiter(map(_token_of.__getitem__, words), np.int64, len(words))
 
 
-def _counts(docs: DataFrame, numbers, size: int) -> DataFrame:
-    """(item, n): how often each number below ``size`` comes up in ``numbers(text)``, over all documents."""
+def joined(texts: Iterable[list[str]]) -> np.ndarray:
+    """The tokens of all texts in a row, with ``SIDE`` zeros before, between and after them."""
+    gap = np.zeros(SIDE, np.int64)
+    return np.concatenate([gap, *(part for words in texts for part in (tokens_of(words), gap))])
+
+
+def pieces(tokens: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Parts of ``size`` tokens at most, each with the ``SIDE`` tokens before and after it."""
+    for start in range(0, len(tokens) - 2 * SIDE, size):
+        yield tokens[start:start + size + 2 * SIDE]
+
+
+class MaskedWordNetwork:
+    """How well each word fits the words around it, against all words of the corpus."""
+
+    def __init__(self, words: pd.DataFrame, common: int, width: int = 16):
+        """``words``: rows (word, share) that stand for the corpus, the ``common`` most frequent ones first."""
+        self.tokens, self.shares = tokens_of(list(words["word"])), words["share"].to_numpy(np.float64)
+        self.up_to = np.cumsum(self.shares)
+        self.log_share = dict(zip(words["word"][:common], np.log(self.shares[:common])))
+        self.width, random = width, np.random.default_rng(0)
+        self.vectors = np.zeros((WORDS + ENDINGS, 2 * width), np.float32)
+        self.vectors[:, :width] = random.normal(0, 0.3, (WORDS + ENDINGS, width))
+        self.place = random.normal(0, 0.7, (2 * SIDE + 1, width)).astype(np.float32)
+        self.place[SIDE] = 0  # the word itself is masked
+        self.squares = np.ones((WORDS + ENDINGS, 2, 1), np.float32)
+        self.place_squares = np.ones(self.place.shape, np.float32)
+
+    def rivals(self, most: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens that stand for the corpus, and the log of each one's weight: all, or the first half and a draw of the others."""
+        if len(self.tokens) <= most:
+            return self.tokens, np.log(self.shares).astype(np.float32)
+        first = most // 2
+        before, rest = self.up_to[first - 1], self.up_to[-1] - self.up_to[first - 1]
+        at = before + rest * (np.arange(most - first) + random.random(most - first)) / (most - first)
+        drawn = np.minimum(np.searchsorted(self.up_to, at), len(self.up_to) - 1)
+        weights = np.concatenate([self.shares[:first], np.full(most - first, rest / (most - first))])
+        return np.concatenate([self.tokens[:first], self.tokens[drawn]]), np.log(weights).astype(np.float32)
+
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        return self.vectors.take(tokens % WORDS, 0) + self.vectors.take(WORDS + tokens // WORDS, 0)
+
+    def hidden(self, seen: np.ndarray) -> np.ndarray:
+        n = len(seen) - 2 * SIDE
+        return np.tanh(sum(self.place[k] * seen[k:k + n] for k in range(2 * SIDE + 1) if k != SIDE))
+
+    def fits(self, tokens: np.ndarray, rivals: int = 384) -> np.ndarray:
+        """Of each joined token without the outer zeros, the log of its probability in its context over its share."""
+        others, weights = self.rivals(rivals, np.random.default_rng(0))
+        others, out = self.look_up(others)[:, self.width:].T.copy(), [np.zeros(0, np.float32)]
+        ones = np.ones(len(weights), np.float32)
+        for piece in pieces(tokens, 1024):
+            rows = self.look_up(piece)
+            hidden = self.hidden(rows[:, :self.width].copy())
+            fit = np.einsum("ij,ij->i", hidden, rows[SIDE:-SIDE, self.width:])
+            total = hidden @ others
+            total += weights
+            out.append(np.where(piece[SIDE:-SIDE] > 0, fit - np.log(np.exp(total, out=total) @ ones), 0))
+        return np.concatenate(out)
+
+    def text_fits(self, texts: list[list[str]]) -> np.ndarray:
+        """The sum of :meth:`fits` over the words of each text."""
+        up_to = np.concatenate([[0.0], np.cumsum(self.fits(joined(texts)), dtype=np.float64)])
+        lengths = np.array([len(words) for words in texts], np.int64)
+        starts = np.cumsum(lengths + SIDE) - lengths - SIDE
+        return up_to[starts + lengths] - up_to[starts]
+
+    def train(self, tokens: np.ndarray, random: np.random.Generator, rate: float = 0.1, rivals: int = 64) -> None:
+        """One pass over joined tokens by AdaGrad on the log-probability, with new rivals for each piece."""
+        w = self.width
+        for piece in pieces(tokens, 2048):
+            n = len(piece) - 2 * SIDE
+            others, weights = self.rivals(rivals, random)
+            both = np.concatenate([piece, others])
+            rows = self.look_up(both)
+            seen, own, other = rows[:len(piece), :w].copy(), rows[SIDE:SIDE + n, w:], rows[len(piece):, w:]
+            hidden, real = self.hidden(seen), (piece[SIDE:-SIDE] > 0)[:, None]
+            share = hidden @ other.T
+            share += weights
+            np.exp(share, out=share)
+            share *= real / (share @ np.ones((len(others), 1), np.float32))
+            inner = (own * real - share @ other) * (1 - hidden * hidden)
+            slope, back = np.zeros_like(rows), np.zeros_like(seen)
+            slope[SIDE:SIDE + n, w:] = hidden * real
+            slope[len(piece):, w:] = -(hidden.T @ share).T
+            turn = np.zeros_like(self.place)
+            for k in range(2 * SIDE + 1):
+                if k != SIDE:
+                    back[k:k + n] += self.place[k] * inner
+                    turn[k] = np.einsum("ij,ij->j", seen[k:k + n], inner)
+            slope[:len(piece), :w] = back
+            self.place_squares += turn * turn
+            self.place += rate * turn / np.sqrt(self.place_squares)
+            for at in (both % WORDS, WORDS + both // WORDS):
+                order = np.argsort(at.astype(np.uint16), kind="stable")
+                ranked = at[order]
+                starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+                step, moved = np.add.reduceat(slope.take(order, 0), starts).reshape(-1, 2, w), ranked[starts]
+                self.squares[moved] += np.square(step).mean(2, keepdims=True)
+                self.vectors[moved] += (rate * step / np.sqrt(self.squares[moved])).reshape(-1, 2 * w)
+
+
+def word_counts(docs: DataFrame, held: int = 300_000) -> DataFrame:
+    """(word, n): how often each lower-cased word comes up in all documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size, np.int64)
+        found: Counter = Counter()
         for batch in batches:
-            held = [numbers(t) for t in batch["text"]]
-            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *held]), minlength=size)
-        items = np.flatnonzero(total)
-        yield pd.DataFrame({"item": items, "n": total[items]})
-
-    return docs.select("text").mapInPandas(count, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-
-
-class WindowNetwork:
-    """Classes of tokens, and the trained log-probability of each class between two others."""
-
-    def __init__(self, token_counts: np.ndarray, frequent: int = 96):
-        self.class_of = np.arange(TOKENS) // WORDS
-        top = np.argsort(-token_counts, kind="stable")[:frequent]
-        self.class_of[top] = ENDINGS + np.arange(len(top))
-        self.classes = ENDINGS + frequent
-        self.edge = self.classes  # stands before the first and after the last token
-        smooth = token_counts + 0.1
-        self.within = np.log(smooth / np.bincount(self.class_of, weights=smooth, minlength=self.classes)[self.class_of])
-        self.between = np.zeros((self.classes + 1, self.classes + 1, self.classes), np.float32)
-
-    def windows(self, tokens: np.ndarray) -> np.ndarray:
-        """(left class, right class, own class) of each token as one number."""
-        own = np.concatenate([[self.edge], self.class_of[tokens], [self.edge]])
-        return ((own[:-2] * (self.classes + 1) + own[2:]) * self.classes + own[1:-1])
-
-    def train(self, counts: np.ndarray, width: int = 32, steps: int = 250, rate: float = 0.03) -> list[float]:
-        """Fit the network to the window counts by Adam; returns the mean log-probability at each step."""
-        n = self.classes
-        counts = counts.reshape(-1, n).astype(np.float32)
-        seen = np.flatnonzero(counts.sum(1))
-        left, right, target = seen // (n + 1), seen % (n + 1), counts[seen] / max(counts.sum(), 1)
-        weight, random = target.sum(1, keepdims=True), np.random.default_rng(0)
-        p = [random.normal(0, 0.3, s).astype(np.float32) for s in ((n + 1, width), (n + 1, width), (width, n))] + [np.zeros(n, np.float32)]
-        mean, square, course = [np.zeros_like(x) for x in p], [np.zeros_like(x) for x in p], []
-        sides = [np.zeros((n + 1, len(seen)), np.float32) for _ in range(2)]
-        sides[0][left, np.arange(len(seen))] = 1
-        sides[1][right, np.arange(len(seen))] = 1
-        for step in range(1, steps + 1 if len(seen) else 1):
-            hidden = np.tanh(p[0][left] + p[1][right])
-            logp = _log_softmax(hidden @ p[2] + p[3])
-            course.append(float((target * logp).sum()))
-            error = np.exp(logp) * weight - target
-            inner = (error @ p[2].T) * (1 - hidden ** 2)
-            for i, g in enumerate((sides[0] @ inner, sides[1] @ inner, hidden.T @ error, error.sum(0))):
-                mean[i] += 0.1 * (g - mean[i])
-                square[i] += 0.01 * (g * g - square[i])
-                p[i] -= rate * (mean[i] / (1 - 0.9 ** step)) / (np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-8)
-        for side in range(n + 1):
-            self.between[side] = _log_softmax(np.tanh(p[0][side] + p[1]) @ p[2] + p[3])
-        return course
-
-    def score(self, tokens: np.ndarray) -> float:
-        """The sum of the log-probabilities of all tokens, each given both its neighbours."""
-        return float(self.between.ravel()[self.windows(tokens)].sum(dtype=np.float64) + self.within[tokens].sum())
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
-
-
-def _dense(counts: DataFrame, size: int) -> np.ndarray:
-    rows, out = counts.toPandas(), np.zeros(size, np.int64)
-    out[rows["item"]] = rows["n"]
-    return out
-
-
-def fit(docs: DataFrame) -> WindowNetwork:
-    """Train on every token of every document.
-
-    What reaches the driver are counts of tokens and of class windows, whose numbers the model fixes.
+            for text in batch["text"]:
+                found.update(words_of(text))
+                if len(found) > held:
+                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+                    found.clear()
+        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+
+    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def representatives(counts: DataFrame, total: int, common: int, sampled: int) -> pd.DataFrame:
+    """(word, share): the ``common`` most frequent words, and about ``sampled`` others that share what is left."""
+    first = counts.orderBy(F.desc("n"), "word").limit(common).toPandas()
+    first["share"] = first["n"] / max(total, 1)
+    if len(first) < common:
+        return first
+    n, word = int(first["n"].iloc[-1]), first["word"].iloc[-1]
+    others = bounded_sample(counts.filter((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))), F.col("word"), sampled)
+    others = others.orderBy("word").toPandas()
+    others["share"] = others["n"] / max(others["n"].sum(), 1) * (1 - first["n"].sum() / total)
+    return pd.concat([first, others], ignore_index=True)
+
+
+def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, first_docs: int = 1_000) -> MaskedWordNetwork:
+    """Train on every word of every document.
+
+    The network starts on about ``first_docs`` documents. From there each task trains a copy on its own
+    documents, and the copies are averaged, weighted by their numbers of words.
     """
-    network = WindowNetwork(_dense(_counts(docs, tokens_of, TOKENS), TOKENS))
-    size = network.between.size
+    network = MaskedWordNetwork(representatives(counts, total, common, sampled=50_000), common)
+    if not total:
+        return network
+    start = joined(map(words_of, bounded_sample(docs, F.xxhash64("text"), first_docs).select("text").toPandas()["text"]))
+    random = np.random.default_rng(1)
+    for _ in range(max(1, 400 * 2048 // len(start)) if len(start) > 2048 else 400):
+        network.train(start, random)
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    network.train(_dense(_counts(docs, lambda text: shared.value.windows(tokens_of(text)), size), size))
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, n, draws = deepcopy(shared.value), 0, np.random.default_rng(2)
+        for batch in batches:
+            tokens = joined(map(words_of, batch["text"]))
+            own.train(tokens, draws)
+            n += int(np.count_nonzero(tokens))
+        if n:
+            yield pd.DataFrame({"n": [n], "vectors": [own.vectors.tobytes()], "place": [own.place.tobytes()]})
+
+    def average(a: tuple, b: tuple) -> tuple:
+        part = np.float32(b[0] / (a[0] + b[0]))
+        return a[0] + b[0], *(x + part * (y - x) for x, y in zip(a[1:], b[1:]))
+
+    trained = docs.select("text").mapInPandas(train, "n long, vectors binary, place binary").rdd
+    _, vectors, place = trained.map(lambda r: (r[0], *(np.frombuffer(x, np.float32) for x in r[1:]))).treeReduce(average, depth=3)
+    network.vectors, network.place = vectors.reshape(network.vectors.shape), place.reshape(network.place.shape)
     return network
 
 
-def scores(text: Column, network: Broadcast) -> Column:
-    """A struct column with the number of tokens and the summed log-probability; both 0 without words."""
+def scores(docs: DataFrame, network: Broadcast, counts: DataFrame, total: int) -> DataFrame:
+    """(doc_id, n_tokens, log_likelihood) of every document; both 0 without words.
 
-    @F.pandas_udf(SCORES)
-    def of(texts: pd.Series) -> pd.DataFrame:
-        tokens = [tokens_of(t) for t in texts]
-        return pd.DataFrame({"n_tokens": [len(t) for t in tokens], "log_likelihood": [network.value.score(t) for t in tokens]})
+    The network knows the shares of common words. Those of all others are joined from ``counts``.
+    """
 
-    return of(text)
+    @F.pandas_udf("struct<n_tokens:long,known:double,others:array<string>>")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        split, rows = [words_of(t) for t in texts], []
+        for words, fit in zip(split, network.value.text_fits(split)):
+            shares = np.fromiter(map(network.value.log_share.get, words, repeat(np.nan)), np.float64, len(words))
+            rows.append((len(words), np.nansum(shares) + fit, [words[i] for i in np.flatnonzero(np.isnan(shares))]))
+        return pd.DataFrame(rows, columns=["n_tokens", "known", "others"])
+
+    rows = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), of("text").alias("s"))
+            .select("doc_id", "row", "s.n_tokens", "s.known", F.explode_outer("s.others").alias("word")))
+    # A text of common words only keeps one row. The blank in its key equals no word, and the number spreads such rows.
+    rows = rows.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string"))))
+    return (rows.join(counts, "word", "left").groupBy("row")
+            .agg(F.first("doc_id").alias("doc_id"), F.first("n_tokens").alias("n_tokens"),
+                 (F.first("known") + F.coalesce(F.sum(F.log(F.col("n") / total)), F.lit(0.0))).alias("log_likelihood"))
+            .drop("row"))

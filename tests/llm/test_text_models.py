@@ -2,9 +2,9 @@
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from hammerprice.llm import language, pseudo_likelihood, quality, toxicity
@@ -91,13 +91,47 @@ def test_toxicity_finds_passages_and_unseen_forms(spark):
     assert [(p.start, p.stop) for p in got[0].passages] == [(len(words), len(words) + 1)]
 
 
+def likelihood_model(docs, **options):
+    counts = pseudo_likelihood.word_counts(docs)
+    total = counts.agg({"n": "sum"}).first()[0]
+    return pseudo_likelihood.fit(docs, counts, total, **options), counts, total
+
+
+def log_likelihoods(texts, network):
+    words = [pseudo_likelihood.words_of(t) for t in texts]
+    return network.text_fits(words) + [sum(map(network.log_share.__getitem__, w)) for w in words]
+
+
 def test_likelihood_prefers_the_known_order(spark):
     df = spark.createDataFrame([(i, EN) for i in range(50)] + [(50, None), (51, "")], "doc_id long, text string")
-    network = pseudo_likelihood.fit(df)
-    tokens = pseudo_likelihood.tokens_of(EN)
-    assert network.score(tokens) / len(tokens) > network.score(tokens[::-1].copy()) / len(tokens) + 1
-    assert network.score(pseudo_likelihood.tokens_of(None)) == 0
-    shares = np.exp(network.between.astype(float)).sum(-1)
-    assert np.allclose(shares, 1, atol=1e-4)
-    by_class = pd.Series(np.exp(network.within)).groupby(network.class_of).sum()
-    assert np.allclose(by_class, 1)
+    network, _, _ = likelihood_model(df)
+    words = EN.split()
+    known, turned, nothing = log_likelihoods([EN, " ".join(words[::-1]), None], network)
+    assert known / len(words) > turned / len(words) + 1 and nothing == 0
+    for at in (0, 7, len(words) - 1):  # in any context the probabilities of all words add up to one
+        filled = [words[:at] + [w] + words[at + 1:] for w in network.log_share]
+        fits = [network.fits(pseudo_likelihood.joined([f]))[at] for f in filled]
+        assert math.isclose(np.exp(fits + np.array(list(network.log_share.values()))).sum(), 1, abs_tol=1e-4)
+
+
+def test_likelihood_of_rare_words_depends_on_their_context(spark):
+    # Invented words with one ending, each in sentences of its own.
+    rows = [(i, f"{EN} red {i}xqing blue {i}yqing green {DE}") for i in range(40)] * 3
+    network, _, _ = likelihood_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    right, swapped = log_likelihoods([rows[3][1], f"{EN} red 3yqing blue 3xqing green {DE}"], network)
+    assert right > swapped + 0.1
+
+
+def test_likelihood_counts_every_word_itself(spark):
+    texts = [f"{EN} word{i} Word{i % 7}" for i in range(3_000)] + ["the the", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network, counts, total = likelihood_model(df, common=10)
+    want = Counter(w for t in texts for w in (t or "").lower().split())
+    assert {r.word: r.n for r in counts.collect()} == want and total == want.total()
+    got = {r.doc_id: r for r in pseudo_likelihood.scores(df, spark.sparkContext.broadcast(network), counts, total).collect()}
+    assert len(got) == len(texts) and got[3_001].log_likelihood == got[3_002].log_likelihood == got[3_002].n_tokens == 0
+    for i in (0, 6, 2_999, 3_000):
+        words = texts[i].lower().split()
+        shares = sum(math.log(want[w] / total) for w in words)
+        assert got[i].n_tokens == len(words)
+        assert math.isclose(got[i].log_likelihood, shares + network.text_fits([words])[0], abs_tol=1e-2)
