@@ -66,7 +66,7 @@ class ToxicityModel:
         self.prior, self.cached_words = prior, cached_words
         toxic, clean = self.counts.get("", (0, 0))
         self.base = (toxic + 0.5) / (toxic + clean + 1)
-        self.drift = 0.25  # what a word without evidence costs, so that totals fall in clean text
+        self.drift = 0.25  # what each word costs, so that totals fall in clean text
         self.decay, self.rate = 1.0, 1.0
         self.slope, self.bias = 1.0, 0.0
         self.cache: dict[str, float] = {}
@@ -76,8 +76,7 @@ class ToxicityModel:
         for term in terms(word):
             toxic, clean = self.counts.get(term, (0, 0))
             share = (toxic + self.prior * share) / (toxic + clean + self.prior)
-        odds = log(share / (1 - share)) - log(self.base / (1 - self.base))
-        return odds if odds > 2 else min(0.0, odds) - self.drift
+        return log(share / (1 - share)) - log(self.base / (1 - self.base)) - self.drift
 
     def chunk_score(self, chunk: str) -> float:
         return max(map(self.word_score, WORD.findall(chunk.lower())), default=-self.drift)

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hammerprice.llm import language, pseudo_likelihood, quality, toxicity
@@ -91,6 +92,15 @@ def test_toxicity_finds_passages_and_unseen_forms(spark):
     assert [(p.start, p.stop) for p in got[0].passages] == [(len(words), len(words) + 1)]
 
 
+def test_many_mildly_toxic_words_make_a_passage():
+    # Invented words: "milda" to "mildj" are five times as frequent in toxic texts, the others are not.
+    counts = [("", 1_000, 1_000)] + [(f"mild{c}$", 500, 100) for c in "abcdefghij"] + [(f"plain{c}$", 500, 500) for c in "abcdefghij"]
+    model = toxicity.ToxicityModel(pd.DataFrame(counts, columns=["term", "toxic", "clean"]))
+    assert all(0 < model.word_score(f"mild{c}") < 2 for c in "abcdefghij")
+    mild, plain = " ".join(f"mild{c}" for c in "abcdefghij"), " ".join(f"plain{c}" for c in "abcdefghij")
+    assert [(a, b) for a, b, _ in model.passages(f"{plain} {mild} {plain}")[0]] == [(10, 20)]
+
+
 def likelihood_model(docs, **options):
     counts = pseudo_likelihood.word_counts(docs)
     total = counts.agg({"n": "sum"}).first()[0]
