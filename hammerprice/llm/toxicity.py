@@ -133,17 +133,18 @@ class ToxicityModel:
 def term_counts(labelled: DataFrame, min_texts: int = 3) -> DataFrame:
     """(term, toxic, clean): numbers of different texts with the term; the term "" counts all.
 
-    Near copies share the smallest hash of their word pairs. They count once, or else
-    the rare words of a much-copied toxic text would pass for toxic words.
+    Near copies share the smallest hashes of their word pairs under several hash functions. They
+    count once, or else the rare words of a much-copied toxic text would pass for toxic words.
     """
+    factors = np.random.default_rng(0).integers(1, 1 << 62, (4, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
-    @F.pandas_udf("struct<sketch:long,terms:array<string>>")
+    @F.pandas_udf("struct<sketch:array<long>,terms:array<string>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = WORD.findall(text.lower()) if text else []
             pairs = pd.util.hash_array(np.array([f"{a} {b}" for a, b in zip(words, words[1:])] or [""], object))
-            rows.append((int(pairs.min() >> np.uint64(1)), ["", *{t for w in set(words) for t in terms(w)}]))
+            rows.append(((pairs * factors >> np.uint64(1)).min(1).astype(np.int64), ["", *{t for w in set(words) for t in terms(w)}]))
         return pd.DataFrame(rows, columns=["sketch", "terms"])
 
     texts = labelled.select("doc_id", "label", of("text").alias("t")).groupBy("label", "t.sketch").agg(F.min_by("t.terms", "doc_id").alias("terms"))

@@ -101,6 +101,13 @@ def test_many_mildly_toxic_words_make_a_passage():
     assert [(a, b) for a, b, _ in model.passages(f"{plain} {mild} {plain}")[0]] == [(10, 20)]
 
 
+def test_texts_with_a_common_word_pair_all_count(spark):
+    texts = [f"of the a{'xyz'[i % 3] * (i // 3 + 1)}" for i in range(60)]
+    rows = [(i, t, 0) for i, t in enumerate(texts + texts[:5])]
+    counts = toxicity.term_counts(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    assert counts.filter("term = ''").first().clean > 40
+
+
 def likelihood_model(docs, **options):
     counts = pseudo_likelihood.word_counts(docs)
     total = counts.agg({"n": "sum"}).first()[0]
