@@ -108,10 +108,10 @@ class LanguageModel:
     def label(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word, given that each change costs the penalty."""
         best = int(scores.sum(0).argmax())
-        gain = np.cumsum(scores - scores[:, [best]], axis=0)
-        before = np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0)
-        if (gain - before).max() <= self.switch_penalty:
-            return np.full(len(scores), best)  # no stretch in another language is worth a change
+        others = np.delete(scores, best, axis=1).max(1, initial=-1e6)
+        gain = np.concatenate([[0.0], np.cumsum(others - scores[:, best])])
+        if (gain - np.minimum.accumulate(gain)).max() <= self.switch_penalty:
+            return np.full(len(scores), best)  # no stretch is worth a change, even with the best other language for each word
         penalty, steps = self.switch_penalty, []  # of each word: the best totals before it, by language
         totals = [0.0] * scores.shape[1]
         for word in scores.tolist():

@@ -44,6 +44,8 @@ def test_viterbi_labels_are_the_best_of_all(labelled):
 
         best = max(total(np.array(p)) for p in itertools.product(range(3), repeat=6))
         assert math.isclose(total(model.label(scores)), best, abs_tol=1e-9)
+    # The first language is the best for the whole, but a change between the two others beats it.
+    assert model.label(np.array([[-10.0, 0, -30], [-10, -30, 0]])).tolist() == [1, 2]
 
 
 def test_language_without_labels(spark, labelled):
