@@ -4,7 +4,8 @@ The page is read as a stream of parser events and laid out in lines, one for eac
 of articles hold much text for each tag, those of menus and adverts little. The ratios are smoothed
 along the page, and a threshold separates content lines from the rest. The content regions are the
 parts of the page that content lines stand in, so short paragraphs and headings
-among them are kept. Elements marked as anything but the article are left out before.
+among them are kept. Without an article element, all lines from the first content region to the last
+are kept. Elements marked as anything but the article are left out before.
 """
 
 from __future__ import annotations
@@ -51,11 +52,13 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, whether it is skipped, region
         self.regions, self.tags, self.parts = 0, 0, []
+        self.has_article = False  # whether any line stands in an article or main element
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append(Line(text, self.tags, self.open[-1][2]))
+            self.has_article = self.has_article or any(t in ("article", "main") for t, _, _ in self.open)
         self.parts, self.tags = [], 0
 
     def close_to(self, i: int) -> None:
@@ -143,7 +146,10 @@ def main_text(html: str | None) -> str:
     ratios = smooth(np.array([len(line.text) / (1 + line.tags) for line in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
     regions = {line.region for line, chosen in zip(lines, content) if chosen}
-    return "\n".join(line.text for line in lines if line.region in regions)
+    kept = [i for i, line in enumerate(lines) if line.region in regions]
+    if not page.has_article:
+        kept = range(kept[0], kept[-1] + 1)
+    return "\n".join(lines[i].text for i in kept)
 
 
 def main_texts(html: Column) -> Column:

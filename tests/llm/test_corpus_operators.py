@@ -195,6 +195,8 @@ def test_main_text_of_pages(spark):
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
     assert html_text.main_text("<article><p>cut o") == "cut o"
     assert len(html_text.main_text("<article><p>" + "word " * 50_000)) == 249_999
+    paragraphs = ["long " * 40, "long " * 40, "long " * 40, "One.", "Two.", "Three.", "long " * 40, "long " * 40, "long " * 40]
+    assert html_text.main_text("".join(f"<div><p>{p}</p></div>" for p in paragraphs)) == "\n".join(map(str.strip, paragraphs))
     df = spark.createDataFrame([(PAGE.format(tag="article"),), (None,)], "html string")
     assert {r[0] for r in df.select(html_text.main_texts(df.html)).collect()} == {want, ""}
 
