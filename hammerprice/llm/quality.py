@@ -80,7 +80,7 @@ def scale(n: int) -> float:
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int, epochs: int = 4, alpha: float = 0.5,
           beta: float = 1.0, l1: float = 0.05, l2: float = 0.5) -> tuple[np.ndarray, float]:
-    """Weights and bias from (feature numbers, values, label) by follow-the-regularised-leader.
+    """Weights and bias from (feature numbers, their counts, label) by follow-the-regularised-leader.
 
     Examples are visited in a fixed shuffled order; the bias is the last weight and pays no penalty.
     """
@@ -93,8 +93,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int, epochs:
 
     for _ in range(epochs):
         for i in order.permutation(len(examples)):
-            at, x, label = examples[i]
-            at, x = np.append(at, size), np.append(x, 1.0)
+            at, counts, label = examples[i]
+            at, x = np.append(at, size), np.append(counts * scale(counts.sum()), 1.0)
             w = weights(at)
             g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - label) * x
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
@@ -103,21 +103,23 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int, epochs:
     return final[:-1], float(final[-1])
 
 
-def fit(labelled: DataFrame, most_docs: int = 4_000, bits: int = 18) -> QualityModel:
+def fit(labelled: DataFrame, most_docs: int = 8_000, bits: int = 18) -> QualityModel:
     """Learn from (doc_id, text, label) with label 1 for good texts.
 
-    The classifier is fitted on a sample of about ``most_docs`` rows, hashed where they lie.
+    The classifier is fitted on a sample of about ``most_docs`` rows, hashed where they lie
+    and kept packed until the trainer visits them.
     With no rows at all every text scores 0.5.
     """
     hasher = NgramHasher(bits)
 
-    @F.pandas_udf("struct<at:array<int>,n:array<int>>")
+    @F.pandas_udf("struct<at:binary,n:binary>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([np.unique(hasher.features(t), return_counts=True) for t in texts], columns=["at", "n"])
+        pairs = (np.unique(hasher.features(t), return_counts=True) for t in texts)
+        return pd.DataFrame([(at.astype(np.int32).tobytes(), n.astype(np.int32).tobytes()) for at, n in pairs], columns=["at", "n"])
 
     sample = bounded_sample(labelled, F.col("doc_id"), most_docs).select("doc_id", "label", hashed("text").alias("f"))
     rows = sample.select("doc_id", "label", "f.at", "f.n").toPandas().sort_values(["doc_id", "label"])
-    examples = [(np.asarray(at, np.int64), np.asarray(n) * scale(sum(n)), int(label))
+    examples = [(np.frombuffer(at, np.int32), np.frombuffer(n, np.int32), int(label))
                 for at, n, label in zip(rows["at"], rows["n"], rows["label"])]
     weights, bias = train(examples, 1 << bits)
     return QualityModel(NgramHasher(bits), weights, bias)

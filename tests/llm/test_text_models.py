@@ -64,6 +64,15 @@ def test_quality_held_out(spark):
     assert quality.fit(df.filter("false")).score(EN) == 0.5
 
 
+def test_quality_learns_from_all_rows_up_to_its_limit(spark, monkeypatch):
+    seen = []
+    train = quality.train
+    monkeypatch.setattr(quality, "train", lambda examples, size: seen.append(len(examples)) or train(examples, size, epochs=1))
+    rows = spark.range(6_000).selectExpr("id doc_id", "concat('text ', id) text", "int(id % 2) label")
+    quality.fit(rows)
+    assert seen == [6_000]
+
+
 def test_segments_match_their_definition():
     """A maximal segment beats all its parts, and every larger such segment contains no better one."""
     random = np.random.default_rng(2)
