@@ -19,11 +19,11 @@ from hammerprice.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of which one known language holds at least half; those without letters go."""
+    """Documents in one or more known languages; those without letters go."""
     model = spark.sparkContext.broadcast(language.fit(docs))
     found = scratch_name(docs, "language")
     kept = docs.withColumn(found, language.prediction(F.col("text"), model))
-    return kept.filter((F.col(found)["lang_pred"] != language.UNDETERMINED) & (F.col(found)["score"] >= 0.5)).drop(found)
+    return kept.filter(F.col(found)["lang_pred"] != language.UNDETERMINED).drop(found)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+import corpus_pipeline
 from hammerprice.llm import language, pseudo_likelihood, quality, toxicity
 
 EN = "the quick brown fox jumps over the lazy dog and then runs through the green forest with his friends"
@@ -48,6 +49,12 @@ def test_viterbi_labels_are_the_best_of_all(labelled):
     assert model.label(np.array([[-10.0, 0, -30], [-10, -30, 0]])).tolist() == [1, 2]
 
 
+def test_texts_in_several_languages_are_kept(spark, labelled):
+    mixed = spark.createDataFrame([(200, f"{EN} {DE} {RU} {RU[:20]}", None, "x"), (201, "123 !!", None, "x")], labelled.schema)
+    kept = {r.doc_id for r in corpus_pipeline.identified_language(spark, labelled.union(mixed), "").collect()}
+    assert 200 in kept and 201 not in kept
+
+
 def test_language_without_labels(spark, labelled):
     model = language.fit(labelled.filter("lang = 'none'"))
     assert model.predict(EN)[:2] == ("und", 0.0)
