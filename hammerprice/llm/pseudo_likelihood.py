@@ -158,7 +158,8 @@ def word_counts(docs: DataFrame, held: int = 300_000) -> DataFrame:
                 if len(found) > held:
                     yield pd.DataFrame({"word": list(found), "n": list(found.values())})
                     found.clear()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+        if found:
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

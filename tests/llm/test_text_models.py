@@ -170,3 +170,11 @@ def test_likelihood_counts_every_word_itself(spark):
         shares = sum(math.log(want[w] / total) for w in words)
         assert got[i].n_tokens == len(words)
         assert math.isclose(got[i].log_likelihood, shares + network.text_fits([words])[0], abs_tol=1e-2)
+
+
+def test_likelihood_without_any_words(spark):
+    df = spark.createDataFrame([(1, None), (2, ""), (2, " ")], "doc_id long, text string")
+    counts = pseudo_likelihood.word_counts(df)
+    network = spark.sparkContext.broadcast(pseudo_likelihood.fit(df, counts, 0))
+    rows = pseudo_likelihood.scores(df, network, counts, 0).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.log_likelihood) for r in rows) == [(1, 0, 0), (2, 0, 0), (2, 0, 0)]
