@@ -8,8 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hammerprice.llm import (decontamination, html_text, language, packing, pseudo_likelihood, quality, rotated_codes, simhash,
-                             token_counts, toxicity)
+from hammerprice.llm import (collocations, decontamination, genetic_packing, html_text, language, packing, pseudo_likelihood, quality,
+                             rotated_codes, simhash, token_counts, toxicity)
 from hammerprice.llm.common import fold, labelled_texts
 from hammerprice.sources.tables import read_table
 
@@ -97,3 +97,14 @@ def tokens_of_documents(spark: SparkSession, root: str) -> DataFrame:
     scores = token_counts.zipf_scores(token_counts.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     trie = spark.sparkContext.broadcast(token_counts.PrefixTrie(scores))
     return read_table(spark, root, "documents").select("doc_id", token_counts.token_count(F.col("text"), trie).alias("n_tokens"))
+
+
+def fitted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in few sequences of 2,048 tokens, with a checksum of each piece's token ids."""
+    pieces = genetic_packing.token_pieces(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return genetic_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def phrases_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The best phrases of two and three words of every language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
