@@ -26,10 +26,26 @@ _SPACE, _BREAK = 32, 10
 #: Lower-cases A-Z, makes tabs spaces, and makes every character that ends a piece a line feed.
 _PLAIN = bytes(_BREAK if b in b".,;:!?\n\x0b\x0c\r" else _SPACE if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BLOCK_BYTES = 16 << 20
-_SLICE_BITS = 16
+_BLOCK_IDS = 1 << 21
+_SLICES = 1 << 10
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+# Number arrays as bytes
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Little-endian 32-bit numbers, compressed with all lowest bytes first."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: pa.Scalar) -> np.ndarray:
+    data = data.as_buffer()
+    n = int.from_bytes(data[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=4 * n, codec="zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
+
+
 # Texts as arrays of words
 
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -84,7 +100,7 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def encoded(texts: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
-    """Word numbers of all texts as little-endian 32-bit integers; 0 for unlisted words and between pieces."""
+    """Word numbers of all texts, squeezed; 0 for unlisted words and between pieces."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in text_blocks(batches):
             words, first = split_words(block)
@@ -99,7 +115,7 @@ def encoded(texts: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
             own = numbers[known.indices.to_numpy()] if len(words) else numbers[:0]
             ids = np.insert(own, np.flatnonzero(first), 0)
             ids = ids[(ids > 0) | (np.append(ids[1:], 0) > 0)]  # one 0 between two known runs is enough
-            yield pa.RecordBatch.from_arrays([pa.array([ids.astype("<i4").tobytes()], pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([squeezed(ids)], pa.binary())], ["ids"])
 
     return texts.mapInArrow(encode, "ids binary")
 
@@ -223,9 +239,17 @@ def tries_of(phrases: DataFrame, columns: Sequence[str], most: int) -> list[Broa
 # Counting
 
 def id_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word numbers of a task in large blocks."""
+    held, size = [], 0
     for batch in batches:
         for ids in batch.column(0):
-            yield np.frombuffer(ids.as_buffer(), "<i4")
+            held.append(unsqueezed(ids))
+            size += len(held[-1])
+            if size > _BLOCK_IDS:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def promising(ids: np.ndarray, length: int, shorter: list[Broadcast]) -> np.ndarray:
@@ -253,40 +277,39 @@ def frequent_buckets(ids: DataFrame, length: int, shorter: list[Broadcast], leas
 
     A bucket's count stops at ``least``. Counts travel in slices of neighbouring buckets, without the empty ones.
     """
-    most = min(least, 255)
+    width = (1 << bits) // _SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in id_arrays(batches):
             found, n = np.unique(buckets_of(words, promising(words, length, shorter), length, bits), return_counts=True)
-            slices, starts = np.unique(found >> _SLICE_BITS, return_index=True)
-            places, counts = (found & (1 << _SLICE_BITS) - 1).astype("<u2"), np.minimum(n, most).astype(np.uint8)
-            ends = [*starts[1:], len(found)]
+            slices, starts = np.unique(found // width, return_index=True)
+            ends, n = [*starts[1:], len(found)], np.minimum(n, least)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(slices, pa.int64()), pa.array([places[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                 pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["slice", "places", "counts"])
+                [pa.array(slices, pa.int64()), pa.array([squeezed(np.diff(found[a:b] % width, prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
+                 pa.array([squeezed(n[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["slice", "steps", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, total = None, np.zeros(1 << _SLICE_BITS, np.uint16)
+        current, total = None, np.zeros(width, np.int32)
 
         def row() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()),
-                                               pa.array([np.packbits(total >= most).tobytes()], pa.binary())], ["slice", "frequent"])
+                                               pa.array([np.packbits(total >= least).tobytes()], pa.binary())], ["slice", "frequent"])
 
         for batch in batches:
-            for key, places, counts in zip(*(batch.column(i) for i in range(3))):
+            for key, steps, counts in zip(*(batch.column(i) for i in range(3))):
                 if key.as_py() != current:
                     if current is not None:
                         yield row()
                     current = key.as_py()
                     total[:] = 0
-                at = np.frombuffer(places.as_buffer(), "<u2")
-                total[at] = np.minimum(total[at] + np.frombuffer(counts.as_buffer(), np.uint8), most)
+                at = np.cumsum(unsqueezed(steps))
+                total[at] = np.minimum(total[at] + unsqueezed(counts), least)
         if current is not None:
             yield row()
 
-    rows = (ids.mapInArrow(count, "slice long, places binary, counts binary").repartition("slice").sortWithinPartitions("slice")
+    rows = (ids.mapInArrow(count, "slice long, steps binary, counts binary").repartition("slice").sortWithinPartitions("slice")
             .mapInArrow(add, "slice long, frequent binary").toArrow())
-    bitmap = np.zeros((max(1, 1 << bits - _SLICE_BITS), (1 << _SLICE_BITS) // 8), np.uint8)
+    bitmap = np.zeros((_SLICES, width // 8), np.uint8)
     for key, frequent in zip(rows["slice"].to_pylist(), rows["frequent"].to_pylist()):
         bitmap[key] = np.frombuffer(frequent, np.uint8)
     return ids.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
