@@ -59,7 +59,7 @@ def parse_site_date(text: Column, fetched_at: Column) -> Column:
     long_run = F.length(g0) >= 8
     full = (F.length(g0) == 4) & (n >= 3)
     md = (F.length(g0) <= 2) & (n >= 2)
-    md_year = F.year(fetched_kst) - F.when((g0.cast("int") == 12) & (F.month(fetched_kst) == 1), 1).otherwise(0)
+    md_year = F.year(fetched_kst) - F.when((g0.try_cast("int") == 12) & (F.month(fetched_kst) == 1), 1).otherwise(0)
     day = (F.when(long_run, make_date_or_null(F.substring(g0, 1, 4), F.substring(g0, 5, 2), F.substring(g0, 7, 2)))
            .when(full, make_date_or_null(g0, F.get(g, 1), F.get(g, 2)))
            .when(md, make_date_or_null(md_year, g0, F.get(g, 1))))

@@ -165,7 +165,7 @@ def _date_after(text: Column, label: str) -> Column:
 
 def _count_before_times(text: Column, label: str) -> Column:
     m = F.regexp_extract(text, label + r"\s*[:：]?\s*([0-9]+)\s*회", 1)
-    return F.when(m != "", m.cast("int"))
+    return m.try_cast("int")
 
 
 def inspection_reports(pages: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def court_cases(pages: DataFrame) -> DataFrame:
     case_no = F.regexp_extract(F.coalesce(F.col("_case"), F.lit("")), CASE_NUMBER, 1)
     return case.select("page_id").join(rec, "page_id").select(
         "page_id", F.nullif(case_no, F.lit("")).alias("case_number"), "vehicle_name",
-        F.when(year != "", year.cast("int")).alias("year"), digits_of(F.col("_km")).cast("int").alias("mileage_km"),
+        F.when(year != "", year.cast("int")).alias("year"), digits_of(F.col("_km")).try_cast("int").alias("mileage_km"),
         digits_of(F.col("_min")).alias("min_price"))
 
 
@@ -229,7 +229,7 @@ def bid_rounds(pages: DataFrame) -> DataFrame:
           [("회차", "_round"), ("기일", "_date"), ("최저가", "_min"), ("결과", "result")]])
     d = F.regexp_extract(F.col("_date"), r"([0-9]{4})[-./]([0-9]{1,2})[-./]([0-9]{1,2})", 0)
     out = rows.select(
-        "page_id", digits_of(F.col("_round")).cast("int").alias("round_no"),
+        "page_id", digits_of(F.col("_round")).try_cast("int").alias("round_no"),
         F.when(d != "", F.try_to_date(F.regexp_replace(d, r"[./]", "-"), "yyyy-M-d")).alias("round_date"),
         digits_of(F.col("_min")).alias("min_price"), "result")
     return out.withColumn("winning_bid", F.when(F.trim(F.col("result")) == "낙찰", F.col("min_price"))) \
@@ -378,7 +378,7 @@ def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
     lead = F.regexp_extract(F.coalesce(td(2)["text"], F.lit("")), r"^([0-9]+)", 1)
     notices = body.filter((F.col("_n") >= 3) & td(0)["href"].isNotNull() & on_day & (lead != "")).select(
         F.col("page_id").alias("notice_list_page_id"), resolve_url(F.col("url"), td(0)["href"]).alias("notice_url"),
-        date_text.alias("notice_date_text"), lead.cast("int").alias("lot_count"))
+        date_text.alias("notice_date_text"), lead.try_cast("int").alias("lot_count"))
     lots = body.filter((F.col("_n") >= 7) & td(1)["href"].isNotNull()).select(
         F.col("page_id").alias("notice_page_id"), F.col("url").alias("notice_url"), "row_no",
         resolve_url(F.col("url"), F.trim(td(1)["href"])).alias("lot_url"),
@@ -387,7 +387,7 @@ def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
         "notice_list_page_id", "notice_url", "notice_date_text", "lot_count", "notice_page_id",
         F.col("row_no").alias("lot_row_no"), "lot_url", "winning_price_text",
         first_grouped_number(F.col("winning_price_text")).alias("winning_price"),
-        first_grouped_number(F.col("bidders_text")).cast("int").alias("bidders"))
+        first_grouped_number(F.col("bidders_text")).try_cast("int").alias("bidders"))
 
 
 # The twelve lot-sheet fields, as printed on the sheet, and their column names.

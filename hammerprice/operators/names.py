@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.functions.text import collapse_spaces, match_key, strip
 from hammerprice.operators.joins import contains_join
+from hammerprice.session import ensure_checkpoint_dir
 
 UNCLASSIFIED = "미분류"
 # Stands in for a null text or hint in join keys, so null keys still find their match rows.
@@ -90,8 +91,9 @@ def match_brand_keys(texts: DataFrame, keys: DataFrame, text_col: str = "text")
 def match_model_keys(pairs: DataFrame, keys: DataFrame, model_aliases: DataFrame) -> DataFrame:
     """For distinct (name_text, hint_brand) pairs, the model by longest contained alias key,
     searching the hinted brand's models first (ties: model listed first), then all model keys."""
+    ensure_checkpoint_dir(pairs.sparkSession)
     entries = _expanded(with_row_order(model_aliases), ["brand", "model"]).withColumn(
-        "alias_key", match_key(F.col("alias"))).filter(F.col("alias_key") != "")
+        "alias_key", match_key(F.col("alias"))).filter(F.col("alias_key") != "").checkpoint()
     model_order = entries.groupBy("brand", "model").agg(F.min("pos").alias("_morder"))
     in_brand = entries.join(model_order, ["brand", "model"]).select(
         F.col("brand").alias("hint_brand"), "model", "alias_key", F.length("alias_key").alias("len"), "_morder")
@@ -136,12 +138,16 @@ def column_hint_text(brand_hint: Column) -> Column:
 
 def normalize_names(raw: DataFrame, brand_aliases: DataFrame, model_aliases: DataFrame,
                     model_classes: DataFrame) -> DataFrame:
-    """Raw listing rows with canonical brand, model and vehicle_class added."""
-    keys = alias_tables(brand_aliases, model_aliases)
+    """Raw listing rows with canonical brand, model and vehicle_class added.
+
+    The dictionary keys and the brands found are stored, as several joins read them.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    keys = alias_tables(brand_aliases, model_aliases).checkpoint()
     rows = raw.withColumn("_hint_text", F.when(column_hint_text(F.col("brand_hint")).isNotNull(), F.col("brand_hint")))
     texts = rows.select(F.col("_hint_text").alias("text")).unionByName(rows.select(F.col("name_text").alias("text"))) \
         .filter(F.col("text").isNotNull())
-    brands = match_brand_keys(texts, keys).select("text", "brand")
+    brands = match_brand_keys(texts, keys).select("text", "brand").checkpoint()
     rows = (rows.join(brands.select(F.col("text").alias("_hint_text"), F.col("brand").alias("_col_hint")),
                       "_hint_text", "left")
             .join(brands.select(F.col("text").alias("name_text"), F.col("brand").alias("_text_hint")),

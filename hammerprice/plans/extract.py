@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import extract
+from hammerprice.session import run_folder
 from hammerprice.sources.tables import Tables
 
 
@@ -13,7 +14,11 @@ def _pages(spark, root):
 
 
 def page_cells(spark: SparkSession, root: str) -> DataFrame:
-    return extract.page_cells(_pages(spark, root))
+    """The cells of all stored pages; pages that do not parse or hold no table are written to a new folder, each with its reason."""
+    folder = run_folder(spark, "pages")
+    parsed = extract.parse_pages(_pages(spark, root)).checkpoint()
+    extract.page_rejects(parsed).write.parquet(f"{folder}/rejects")
+    return extract.cells_of(parsed).select("page_id", "table_no", "row_no", "cell_no", "tag", "css_class", "text", "href")
 
 
 def page_rejects(spark: SparkSession, root: str) -> DataFrame:

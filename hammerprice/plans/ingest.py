@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.operators import cleaning, ingest, names
-from hammerprice.session import ensure_checkpoint_dir
+from hammerprice.plans.names import write_name_zone
+from hammerprice.session import ensure_checkpoint_dir, run_folder
 from hammerprice.sources.csv_files import RAW_ALIASES, field_named, parse_headed_csv
-from hammerprice.sources.lineage import parse_file_name
-from hammerprice.sources.sinks import write_zone_csv
 from hammerprice.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def results_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """auction_results merged with every valid results load-file row, last arrival winning."""
-    t = Tables(spark, root)
-    return ingest.merged_table(t.auction_results, t.feed_rows, "results")
+    """auction_results merged with every valid results load-file row, last arrival winning.
+
+    The merged table and the rejected rows are written to a new folder, from which the table is read.
+    """
+    return _ingested(spark, root, "results", run_folder(spark, "results-ingest"))
 
 
 def schedule_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """auction_schedule merged with every valid schedule load-file row, last arrival winning."""
+    """auction_schedule merged with every valid schedule load-file row; written and read as in :func:`results_ingest`."""
+    return _ingested(spark, root, "schedule", run_folder(spark, "schedule-ingest"))
+
+
+def _ingested(spark: SparkSession, root: str, kind: str, folder: str) -> DataFrame:
     t = Tables(spark, root)
-    return ingest.merged_table(t.auction_schedule, t.feed_rows, "schedule")
+    n = ingest_to_table(spark, t.feed_rows, t.auction_results if kind == "results" else t.auction_schedule, kind,
+                        f"{folder}/table", f"{folder}/rejects")
+    log.info("%s: %d valid input rows merged into %s/table", kind, n, folder)
+    return spark.read.parquet(f"{folder}/table").select(*ingest.table_columns(kind))
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -100,16 +110,9 @@ def ingest_raw_files(spark: SparkSession, root: str, folder: str) -> int:
     return load_table(load_rows(normalized), t.auction_results, "results", f"{folder}/results", f"{folder}/rejects")
 
 
-def write_name_zone(normalized: DataFrame, path: str) -> None:
-    """The name-normalised zone as CSV, one folder per source and day; days without rows keep what they have."""
-    day = parse_file_name(F.col("file_name"))["dt"]
-    columns = ["file_name", "row_no", "name_text", "brand_hint", "brand", "model", "vehicle_class"]
-    write_zone_csv(normalized.select("source", day.alias("dt"), *columns), path, sort_cols=("source", "dt", "file_name", "row_no"))
-
-
 def raw_files_ingest(spark: SparkSession, root: str) -> DataFrame:
     """auction_results merged with the raw CSV files of all sites, through a run of :func:`ingest_raw_files`."""
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/raw-ingest-{uuid.uuid4()}"
+    folder = run_folder(spark, "raw-ingest")
     ingest_raw_files(spark, root, folder)
     return spark.read.parquet(f"{folder}/results").select(*ingest.table_columns("results"))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hammerprice.operators import market
+from hammerprice.session import ensure_checkpoint_dir, run_folder
 from hammerprice.sources import sinks
 from hammerprice.sources.tables import Tables
 
@@ -24,15 +25,16 @@ def monthly_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_stats_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The three reports as one keyed table, ready to snapshot and publish."""
-    return market.market_reports(Tables(spark, root).auction_results)
+    """The three reports as one keyed table, after a snapshot by run day, published by key in a new folder."""
+    return refresh_and_publish(spark, root, run_folder(spark, "market-stats"), dt.date.today())
 
 
 def refresh_and_publish(spark: SparkSession, root: str, out_dir: str, run_day: dt.date,
                         previous_serving: str | None = None) -> DataFrame:
     """Daily refresh: snapshot the reports for the run day, then upsert them by key into a
     new serving version built from ``previous_serving``."""
-    reports = market.market_reports(Tables(spark, root).auction_results)
+    ensure_checkpoint_dir(spark)
+    reports = market.market_reports(Tables(spark, root).auction_results).checkpoint()
     sinks.write_json_snapshot(reports, f"{out_dir}/snapshots", run_day)
     return sinks.publish_by_key(spark, reports, previous_serving, f"{out_dir}/serving/v={run_day.isoformat()}")
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.operators import names
+from hammerprice.session import run_folder
+from hammerprice.sources.lineage import parse_file_name
+from hammerprice.sources.sinks import write_zone_csv
 from hammerprice.sources.tables import Tables
 
 OUTPUT_COLUMNS = ["file_name", "row_no", "source", "name_text", "brand_hint", "brand", "model", "vehicle_class"]
@@ -47,12 +50,22 @@ def vehicle_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_listing_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw listing with its canonical names, after the named zone is written to a new folder."""
     t = Tables(spark, root)
     raw = t.raw_listings.dropDuplicates(["file_name", "row_no"])
-    out = names.normalize_names(raw, t.brand_aliases, t.model_aliases, t.model_classes)
+    run = run_folder(spark, "listing-names")
+    out = names.normalize_names(raw, t.brand_aliases, t.model_aliases, t.model_classes).checkpoint()
+    write_name_zone(out, f"{run}/zone")
     return out.select(*OUTPUT_COLUMNS)
 
 
+def write_name_zone(normalized: DataFrame, path: str) -> None:
+    """The name-normalised zone as CSV, one folder per source and day; days without rows keep what they have."""
+    day = parse_file_name(F.col("file_name"))["dt"]
+    columns = ["file_name", "row_no", "name_text", "brand_hint", "brand", "model", "vehicle_class"]
+    write_zone_csv(normalized.select("source", day.alias("dt"), *columns), path, sort_cols=("source", "dt", "file_name", "row_no"))
+
+
 def fuzzy_names(spark: SparkSession, root: str, agg: str = "mean") -> DataFrame:
     t = Tables(spark, root)
     return names.fuzzy_names(t.raw_listings, t.model_aliases, agg)

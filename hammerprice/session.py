@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder on the shared storage, for what one run of a job writes."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4()}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 

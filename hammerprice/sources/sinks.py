@@ -14,6 +14,14 @@ ZONE_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTra
                     "nullValue": "\\N"}
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows with equal ``cols`` in one task each, over all shuffle partitions.
+
+    A given number keeps adaptive execution from merging small partitions, as one task would then write every folder in turn.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+
+
 def write_zone_csv(df: DataFrame, path: str, partition_cols=("source", "dt"), sort_cols=()) -> None:
     """CSV with a header per partition; a rerun replaces only the partitions it writes.
 
@@ -24,7 +32,7 @@ def write_zone_csv(df: DataFrame, path: str, partition_cols=("source", "dt"), so
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = df.repartition(*partition_cols)
+        out = spread(df, *partition_cols)
         if sort_cols:
             out = out.sortWithinPartitions(*sort_cols)
         (out.write.mode("overwrite").partitionBy(*partition_cols)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hammerprice.operators import names
 from hammerprice.sources.lineage import parse_file_name
-from hammerprice.sources.sinks import ZONE_CSV_OPTIONS
+from hammerprice.sources.sinks import ZONE_CSV_OPTIONS, spread
 
 RAW_SCHEMA = ("source string, file_name string, row_no int, record_id string, brand_hint string, "
               "name_text string, year_text string, transmission string, fuel string, fuel_transmission string, "
@@ -41,7 +41,7 @@ def normalize_batch(batch: DataFrame, dictionaries: Callable[[], tuple[DataFrame
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (out.repartition("zone_source", "dt").sortWithinPartitions("zone_source", "dt", "file_name", "row_no")
+        (spread(out, "zone_source", "dt").sortWithinPartitions("zone_source", "dt", "file_name", "row_no")
          .write.mode("overwrite").partitionBy("zone_source", "dt", "batch")
          .options(**ZONE_CSV_OPTIONS).csv(zone_path))
     finally:
