@@ -1,22 +1,24 @@
 """Record extraction from stored listing pages.
 
-Pages are tokenised once per task into a cell table (page, table, row, cell, tag, class,
-text, link, bold text, text after the line break) and a link table; each site layout is
-then relational work on those tables: filters on row shape, self-joins of labels to
-values, pivots on fixed label lists and ``max_by``/``min_by`` for first or last wins.
+A page is parsed once, into one nested array of its table rows and their cells. Each site
+layout is then read from that array with higher-order functions: rows by their shape, values by the label
+before them, the first or last of repeated labels. Nothing but sale notices and enriched listings needs a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions.html import parse_page
 from hammerprice.functions.numbers import digits_of, first_grouped_number
 from hammerprice.functions.text import tidy_label
+from hammerprice.session import ensure_checkpoint_dir
 
 CELL_SCHEMA = ("page_id long, table_no int, row_no int, cell_no int, tag string, css_class string, text string, "
                "href string, bold string, after_br string, row_class string, nested boolean")
@@ -100,27 +102,59 @@ def _pages_of(pages: DataFrame, kind: str) -> DataFrame:
     return pages.filter(F.col("kind") == kind)
 
 
+ROWS = ("array<struct<table_no int, row_no int, css_class string, nested boolean, first boolean, cells array<struct<"
+        "cell_no int, tag string, css_class string, text string, href string, bold string, after_br string>>>>")
+
+
+def _rows_of_page(html: str | None) -> list[tuple]:
+    """The rows of a page by table and position; ``first`` marks the first row of each table."""
+    rows: dict[tuple[int, int], tuple] = {}
+    for table, row, cell, tag, css, text, href, bold, after_br, row_css, nested in parse_page(html)[0]:
+        rows.setdefault((table, row), (row_css, nested, []))[2].append((cell, tag, css, text, href, bold, after_br))
+    found, last_table = [], None
+    for (table, row), (row_css, nested, cells) in sorted(rows.items(), key=lambda item: item[0]):
+        found.append((table, row, row_css, nested, table != last_table, sorted(cells, key=lambda c: c[0])))
+        last_table = table
+    return found
+
+
+def page_rows(pages: DataFrame) -> DataFrame:
+    """page_id, url, html and the table rows of every page, which is parsed once."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(rows=[_rows_of_page(html) for html in pdf["html"]])
+
+    return pages.select("page_id", "url", "html").mapInPandas(parse, f"page_id long, url string, html string, rows {ROWS}")
+
+
+def _next_cells(row: Column) -> Column:
+    """The cells of a row, each with the one right after it (a, b)."""
+    cells = row["cells"]
+    pairs = F.zip_with(cells, F.slice(cells, F.lit(2), F.size(cells)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return F.filter(pairs, lambda p: p["b"]["cell_no"] == p["a"]["cell_no"] + 1)
+
+
+def _first_values(pairs: Column) -> Column:
+    """A map from (key, value) pairs in which the first pair of a key counts."""
+    keys = F.transform(pairs, lambda p: p["key"])
+    return F.map_from_entries(F.filter(pairs, lambda p, i: F.array_position(keys, p["key"]) == i + 1))
+
+
 def result_list_records(pages: DataFrame) -> DataFrame:
     """Records from list-page rows of exactly seven cells (body rows, nested tables excluded)."""
-    cells = cells_of(parse_pages(_pages_of(pages, "result_list"))).filter(~F.col("nested"))
-    rows = cells.groupBy("page_id", "table_no", "row_no").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.when(F.col("tag") == "th", 1)).alias("_head"),
-        F.map_from_entries(F.collect_list(F.struct("cell_no", F.struct("text", "href", "bold", "after_br")))).alias("_c"))
-    rec = rows.filter((F.col("_n") == 7) & F.col("_head").isNull())
-    info = F.col("_c")[1]
+    rows = page_rows(_pages_of(pages, "result_list")).select("page_id", F.explode("rows").alias("r")).select("page_id", "r.*")
+    rec = rows.filter(~F.col("nested") & (F.size("cells") == 7) & ~F.exists("cells", lambda c: c["tag"] == "th"))
+    info = F.col("cells")[1]
     bold = F.coalesce(info["bold"], F.lit(""))
     parts = F.transform(F.split(F.coalesce(info["after_br"], F.lit("")), r"\|"), lambda x: F.trim(x))
     part = [F.when(F.size(parts) > i, F.nullif(parts[i], F.lit(""))) for i in range(5)]
-    entry = F.regexp_extract(F.coalesce(F.col("_c")[6]["href"], F.lit("")), r"[?&]entry_cd=([^&#]*)", 1)
-    # Record order on the page: the row number within the page's list table.
+    entry = F.regexp_extract(F.coalesce(F.col("cells")[6]["href"], F.lit("")), r"[?&]entry_cd=([^&#]*)", 1)
     return rec.select(
-        "page_id", F.col("row_no"),
+        "page_id", "row_no",
         F.nullif(F.split_part(bold, F.lit(" "), F.lit(1)), F.lit("")).alias("brand"),
         F.nullif(F.trim(F.regexp_extract(bold, r"^\S+\s+(.*)$", 1)), F.lit("")).alias("model"),
-        part[0].alias("year"), part[1].alias("transmission"), part[2].alias("fuel"), part[3].alias("mileage"),
-        part[4].alias("color"),
-        F.col("_c")[2]["text"].alias("displacement"), F.col("_c")[3]["text"].alias("price"),
-        F.col("_c")[4]["text"].alias("status"), F.col("_c")[5]["text"].alias("auction_date"),
+        *(part[i].alias(name) for i, name in enumerate(["year", "transmission", "fuel", "mileage", "color"])),
+        *(F.col("cells")[i]["text"].alias(name) for i, name in [(2, "displacement"), (3, "price"), (4, "status"), (5, "auction_date")]),
         F.nullif(entry, F.lit("")).alias("entry_id"))
 
 
@@ -129,29 +163,18 @@ DETAIL_FIELDS = {"차량명": "name", "연식": "year_text", "주행거리": "mi
                  "연료/변속기": "fuel_transmission", "색상": "color", "낙찰가": "price_text", "경매종료일": "end_date_text"}
 
 
-def _label_values(cells: DataFrame, label_filter: Column, value_filter: Column) -> DataFrame:
-    """Label cells joined to the value cell right after them in the same row."""
-    lab = cells.filter(label_filter).select("page_id", "table_no", "row_no", "cell_no", F.col("text").alias("label"))
-    val = cells.filter(value_filter).select("page_id", "table_no", "row_no", (F.col("cell_no") - 1).alias("cell_no"),
-                                            F.nullif(F.col("text"), F.lit("")).alias("value"))
-    return lab.join(val, ["page_id", "table_no", "row_no", "cell_no"])
-
-
 def listing_detail_records(pages: DataFrame) -> DataFrame:
-    detail = _pages_of(pages, "detail")
-    cells = cells_of(parse_pages(detail))
-    lv = _label_values(cells, (F.col("tag") == "th") & (F.col("css_class") == "tit"),
-                       (F.col("tag") == "td") & (F.col("css_class") == "txt"))
-    first = lv.groupBy("page_id", "label").agg(
-        F.min_by("value", F.struct("table_no", "row_no", "cell_no")).alias("value"))
-    fields = first.groupBy("page_id").agg(
-        *[F.max(F.when(F.col("label") == lab, F.col("value"))).alias(name) for lab, name in DETAIL_FIELDS.items()],
-        F.map_from_entries(F.collect_list(F.when(
-            F.col("label").startswith("성능_") | (F.col("label") == "사고유무"),
-            F.struct("label", "value")))).alias("attributes"))
-    ids = detail.select("page_id", F.nullif(F.regexp_extract("url", r"[?&]entry_cd=([^&#]*)", 1), F.lit("")).alias(
-        "entry_id"))
-    return fields.join(ids, "page_id").select("page_id", "entry_id", *DETAIL_FIELDS.values(), "attributes")
+    """The labelled fields of every detail page that has any; the first value of a label counts."""
+    def labelled(row: Column) -> Column:
+        found = F.filter(_next_cells(row), lambda p: (p["a"]["tag"] == "th") & (p["a"]["css_class"] == "tit")
+                         & (p["b"]["tag"] == "td") & (p["b"]["css_class"] == "txt"))
+        return F.transform(found, lambda p: F.struct(p["a"]["text"].alias("key"), F.nullif(p["b"]["text"], F.lit("")).alias("value")))
+
+    rec = page_rows(_pages_of(pages, "detail")).select("page_id", "url", _first_values(F.flatten(F.transform("rows", labelled))).alias("v"))
+    return rec.filter(F.size("v") > 0).select(
+        "page_id", F.nullif(F.regexp_extract("url", r"[?&]entry_cd=([^&#]*)", 1), F.lit("")).alias("entry_id"),
+        *(F.try_element_at("v", F.lit(label)).alias(name) for label, name in DETAIL_FIELDS.items()),
+        F.map_filter("v", lambda k, _: k.startswith("성능_") | (k == "사고유무")).alias("attributes"))
 
 
 def _date_after(text: Column, label: str) -> Column:
@@ -169,71 +192,67 @@ def _count_before_times(text: Column, label: str) -> Column:
 
 
 def inspection_reports(pages: DataFrame) -> DataFrame:
-    insp = _pages_of(pages, "inspection")
-    cells = cells_of(parse_pages(insp))
-    keys = cells.filter(F.col("cell_no") % 2 == 0)
-    vals = cells.filter(F.col("cell_no") % 2 == 1).select(
-        "page_id", "table_no", "row_no", (F.col("cell_no") - 1).alias("cell_no"), F.col("text").alias("value"))
-    kv = keys.select("page_id", "table_no", "row_no", "cell_no", F.col("text").alias("key")).join(
-        vals, ["page_id", "table_no", "row_no", "cell_no"]).filter(F.col("key") != "")
-    first = kv.groupBy("page_id", "key").agg(F.min_by("value", F.struct("table_no", "row_no", "cell_no")).alias("v"))
-    fields = first.groupBy("page_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "v"))).alias("fields"))
+    """Key and value cells of inspection pages, and the dates and damage counts of their notes."""
+    def keyed(row: Column) -> Column:
+        found = F.filter(_next_cells(row), lambda p: (p["a"]["cell_no"] % 2 == 0) & (p["a"]["text"] != ""))
+        return F.transform(found, lambda p: F.struct(p["a"]["text"].alias("key"), p["b"]["text"].alias("value")))
+
     note = F.regexp_replace(F.regexp_extract(F.col("html"), r"(?s)class=\"note\"[^>]*>(.*?)</", 1), r"<[^>]*>", " ")
-    notes = insp.select("page_id", note.alias("_note"))
-    return notes.join(fields, "page_id", "left").select(
-        "page_id", "fields", _date_after(F.col("_note"), "최초등록일").alias("first_registration"),
-        _date_after(F.col("_note"), "검사유효기간").alias("inspection_expiry"),
-        _count_before_times(F.col("_note"), "내차피해").alias("own_damage"),
-        _count_before_times(F.col("_note"), "상대차피해").alias("other_damage"))
+    rec = page_rows(_pages_of(pages, "inspection")).select(
+        "page_id", _first_values(F.flatten(F.transform("rows", keyed))).alias("fields"), note.alias("note"))
+    return rec.select(
+        "page_id", F.when(F.size("fields") > 0, F.col("fields")).alias("fields"),
+        _date_after(F.col("note"), "최초등록일").alias("first_registration"),
+        _date_after(F.col("note"), "검사유효기간").alias("inspection_expiry"),
+        _count_before_times(F.col("note"), "내차피해").alias("own_damage"),
+        _count_before_times(F.col("note"), "상대차피해").alias("other_damage"))
 
 
 CASE_NUMBER = r"([0-9]+타경[0-9]+)"
 
 
 def court_cases(pages: DataFrame) -> DataFrame:
-    case = _pages_of(pages, "case")
-    cells = cells_of(parse_pages(case))
-    w = Window.partitionBy("page_id", "table_no", "row_no").orderBy("cell_no")
-    rest = F.collect_list("text").over(w.rowsBetween(1, Window.unboundedFollowing))
-    enriched = cells.withColumn("_rest", F.array_join(rest, " ")).withColumn(
-        "_next", F.lead("text").over(w))
-    labels = enriched.filter(F.col("tag") == "th").select(
-        "page_id", "table_no", "row_no", "cell_no", tidy_label(F.col("text")).alias("label"),
-        F.when(F.trim(F.col("text")).endswith(":") | F.trim(F.col("text")).endswith("："), F.col("_rest"))
-        .otherwise(F.col("_next")).alias("value"))
-    last = labels.groupBy("page_id", "label").agg(F.max_by("value", F.struct("table_no", "row_no", "cell_no")).alias("v"))
-    rec = last.groupBy("page_id").agg(*[F.max(F.when(F.col("label") == lab, F.col("v"))).alias(n) for lab, n in
-                                        [("사건번호", "_case"), ("차명", "vehicle_name"), ("연식", "_year"),
-                                         ("주행거리", "_km"), ("최저매각가격", "_min")]])
-    year = F.regexp_extract(F.col("_year"), r"([0-9]{4})", 1)
-    case_no = F.regexp_extract(F.coalesce(F.col("_case"), F.lit("")), CASE_NUMBER, 1)
-    return case.select("page_id").join(rec, "page_id").select(
-        "page_id", F.nullif(case_no, F.lit("")).alias("case_number"), "vehicle_name",
-        F.when(year != "", year.cast("int")).alias("year"), digits_of(F.col("_km")).try_cast("int").alias("mileage_km"),
-        digits_of(F.col("_min")).alias("min_price"))
+    """The labelled fields of every case page that has any; the last value of a label counts."""
+    def labelled(row: Column) -> Column:
+        cells = row["cells"]
+        said = F.transform(cells, lambda c, i: F.struct(
+            c["tag"].alias("tag"), tidy_label(c["text"]).alias("key"),
+            F.when(F.trim(c["text"]).rlike("[:：]$"),
+                   F.array_join(F.transform(F.slice(cells, i + 2, F.size(cells)), lambda x: x["text"]), " "))
+            .otherwise(F.get(cells, i + 1)["text"]).alias("value")))
+        return F.filter(said, lambda c: c["tag"] == "th")
+
+    def value(label: str) -> Column:
+        return F.try_element_at(F.filter("labels", lambda c: c["key"] == label), F.lit(-1))["value"]
+
+    rec = page_rows(_pages_of(pages, "case")).select("page_id", F.flatten(F.transform("rows", labelled)).alias("labels"))
+    year = F.regexp_extract(value("연식"), r"([0-9]{4})", 1)
+    case_no = F.regexp_extract(F.coalesce(value("사건번호"), F.lit("")), CASE_NUMBER, 1)
+    return rec.filter(F.size("labels") > 0).select(
+        "page_id", F.nullif(case_no, F.lit("")).alias("case_number"), value("차명").alias("vehicle_name"),
+        year.try_cast("int").alias("year"), digits_of(value("주행거리")).try_cast("int").alias("mileage_km"),
+        digits_of(value("최저매각가격")).alias("min_price"))
 
 
 def bid_rounds(pages: DataFrame) -> DataFrame:
-    cells = cells_of(parse_pages(pages))
-    head_row = cells.groupBy("page_id", "table_no").agg(F.min("row_no").alias("row_no"))
-    head = cells.join(head_row, ["page_id", "table_no", "row_no"])
-    ok = head.groupBy("page_id", "table_no").agg(
-        F.bool_and(F.col("tag") == "th").alias("_all_th"), F.max((F.col("text") == "회차").cast("int")).alias("_has"))
-    tables = ok.filter(F.col("_all_th") & (F.col("_has") == 1)).select("page_id", "table_no")
-    heads = head.join(tables, ["page_id", "table_no"]).select("page_id", "table_no", "cell_no",
-                                                              F.col("text").alias("header"), F.col("row_no").alias("_h"))
-    body = cells.join(tables, ["page_id", "table_no"]).join(heads, ["page_id", "table_no", "cell_no"]).filter(
-        F.col("row_no") > F.col("_h"))
-    rows = body.groupBy("page_id", "table_no", "row_no").agg(
-        *[F.max(F.when(F.col("header") == h, F.col("text"))).alias(n) for h, n in
-          [("회차", "_round"), ("기일", "_date"), ("최저가", "_min"), ("결과", "result")]])
-    d = F.regexp_extract(F.col("_date"), r"([0-9]{4})[-./]([0-9]{1,2})[-./]([0-9]{1,2})", 0)
+    """One row per round in tables whose header names a round."""
+    heads = F.filter("rows", lambda r: r["first"] & F.forall(r["cells"], lambda c: c["tag"] == "th")
+                     & F.exists(r["cells"], lambda c: c["text"] == "회차"))
+    rows = (page_rows(pages).select("page_id", F.explode(heads).alias("head"), "rows")
+            .select("page_id", "head", F.explode(F.filter("rows", lambda r: ~r["first"])).alias("r"))
+            .filter(F.col("r.table_no") == F.col("head.table_no")))
+
+    def under(header: str) -> Column:
+        places = F.transform(F.filter("head.cells", lambda h: h["text"] == header), lambda h: h["cell_no"])
+        return F.get(F.filter("r.cells", lambda c: F.array_contains(places, c["cell_no"])), F.lit(0))["text"]
+
+    day = F.regexp_extract(under("기일"), r"([0-9]{4})[-./]([0-9]{1,2})[-./]([0-9]{1,2})", 0)
     out = rows.select(
-        "page_id", digits_of(F.col("_round")).try_cast("int").alias("round_no"),
-        F.when(d != "", F.try_to_date(F.regexp_replace(d, r"[./]", "-"), "yyyy-M-d")).alias("round_date"),
-        digits_of(F.col("_min")).alias("min_price"), "result")
-    return out.withColumn("winning_bid", F.when(F.trim(F.col("result")) == "낙찰", F.col("min_price"))) \
-        .filter(F.col("round_no").isNotNull())
+        "page_id", digits_of(under("회차")).try_cast("int").alias("round_no"),
+        F.try_to_date(F.nullif(F.regexp_replace(day, r"[./]", "-"), F.lit("")), "yyyy-M-d").alias("round_date"),
+        digits_of(under("최저가")).alias("min_price"), under("결과").alias("result"))
+    return (out.withColumn("winning_bid", F.when(F.trim("result") == "낙찰", F.col("min_price")))
+            .filter(F.col("round_no").isNotNull()))
 
 
 def enrich_listings(pages: DataFrame) -> DataFrame:
@@ -274,13 +293,11 @@ def pending_pages(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Public-sale list and detail tables, sale notices and lot sheets.
 
-def _td_rows(cells: DataFrame) -> DataFrame:
-    """Body rows as (page, table, row, td cells by position, td count); header cells dropped."""
-    td = cells.filter(F.col("tag") == "td")
-    return td.groupBy("page_id", "table_no", "row_no").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.transform(F.array_sort(F.collect_list(F.struct("cell_no", "text", "href"))),
-                    lambda c: F.struct(c["text"].alias("text"), c["href"].alias("href"))).alias("_td"))
+def _td_rows(pages: DataFrame) -> DataFrame:
+    """All table rows with their td cells by position, td count and page URL; header cells are dropped."""
+    rows = page_rows(pages).select("page_id", "url", F.explode("rows").alias("r")).select(
+        "page_id", "url", "r.table_no", "r.row_no", "r.first", F.filter("r.cells", lambda c: c["tag"] == "td").alias("_td"))
+    return rows.withColumn("_n", F.size("_td")).filter("_n > 0")
 
 
 def _tokens(text: Column) -> Column:
@@ -310,8 +327,7 @@ def public_sale_rows(pages: DataFrame, history: Column | None = None) -> DataFra
     run of digits and commas. ``history`` picks the layout per page (default: by URL).
     """
     history = is_history_page(F.col("url")) if history is None else history
-    paged = pages.select("page_id", "url", history.alias("_hist"))
-    rows = _td_rows(cells_of(parse_pages(pages))).filter(F.col("_n") >= 6).join(paged, "page_id")
+    rows = _td_rows(pages).filter(F.col("_n") >= 6).withColumn("_hist", history)
     td = lambda i: F.col("_td")[i]["text"]
     tok = lambda i: _tokens(td(i))
     num = first_grouped_number
@@ -341,21 +357,21 @@ def public_sale_attributes(pages: DataFrame) -> DataFrame:
     gives only its first pair. Pairs with an empty header or value are skipped. Within a
     table the first value of a header wins; a later table overrides an earlier one.
     """
-    cells = cells_of(parse_pages(pages))
-    row = Window.partitionBy("page_id", "table_no", "row_no", "tag").orderBy("cell_no")
-    nth = cells.filter(F.col("tag").isin("th", "td")).withColumn("_nth", F.row_number().over(row))
-    heads = nth.filter(F.col("tag") == "th").select("page_id", "table_no", "row_no", "_nth", "row_class",
-                                                    F.col("text").alias("key"))
-    vals = nth.filter(F.col("tag") == "td").select("page_id", "table_no", "row_no", "_nth",
-                                                   F.col("text").alias("value"))
-    last_row = F.array_contains(F.split(F.coalesce(F.col("row_class"), F.lit("")), r"\s+"), "last")
-    pairs = heads.join(vals, ["page_id", "table_no", "row_no", "_nth"]).filter(
-        (F.col("key") != "") & (F.col("value") != "") & (~last_row | (F.col("_nth") == 1)))
-    first_in_table = pairs.groupBy("page_id", "table_no", "key").agg(
-        F.min_by("value", F.struct("row_no", "_nth")).alias("value"))
-    last_table = first_in_table.groupBy("page_id", "key").agg(F.max_by("value", "table_no").alias("value"))
-    return last_table.groupBy("page_id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("attributes"))
+    def paired(row: Column) -> Column:
+        heads = F.filter(row["cells"], lambda c: c["tag"] == "th")
+        values = F.filter(row["cells"], lambda c: c["tag"] == "td")
+        last = F.array_contains(F.split(F.coalesce(row["css_class"], F.lit("")), r"\s+"), "last")
+        pairs = F.zip_with(heads, values, lambda h, v: F.struct(
+            row["table_no"].alias("table_no"), h["text"].alias("key"), v["text"].alias("value")))
+        return F.filter(F.when(last, F.slice(pairs, 1, 1)).otherwise(pairs), lambda p: (p["key"] != "") & (p["value"] != ""))
+
+    def counts(p: Column, i: Column) -> Column:
+        return ~F.exists(F.transform("pairs", lambda q, j: F.struct(q["table_no"].alias("t"), q["key"].alias("key"), j.alias("j"))),
+                         lambda q: (q["key"] == p["key"]) & ((q["t"] > p["table_no"]) | ((q["t"] == p["table_no"]) & (q["j"] < i))))
+
+    rec = page_rows(pages).select("page_id", F.flatten(F.transform("rows", paired)).alias("pairs")).filter(F.size("pairs") > 0)
+    return rec.select("page_id", F.map_from_entries(F.array_sort(F.transform(
+        F.filter("pairs", counts), lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value"))))).alias("attributes"))
 
 
 def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
@@ -367,10 +383,8 @@ def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
     rows (after a table's first row) have seven or more td cells and a link in the second.
     Notices and lots join on the resolved notice URL, so no page's rows meet every other's.
     """
-    cells = cells_of(parse_pages(pages))
-    first_row = cells.groupBy("page_id", "table_no").agg(F.min("row_no").alias("_first"))
-    body = _td_rows(cells.join(first_row, ["page_id", "table_no"]).filter(F.col("row_no") > F.col("_first"))
-                    .drop("_first")).join(pages.select("page_id", "url"), "page_id")
+    ensure_checkpoint_dir(pages.sparkSession)
+    body = _td_rows(pages).filter(~F.col("first")).checkpoint()
     td = lambda i: F.col("_td")[i]
     date_text = td(1)["text"]
     on_day = (F.coalesce(date_text, F.lit("")).contains(day) if day
@@ -390,25 +404,14 @@ def notice_lots(pages: DataFrame, day: str | None = None) -> DataFrame:
         first_grouped_number(F.col("bidders_text")).try_cast("int").alias("bidders"))
 
 
-# The twelve lot-sheet fields, as printed on the sheet, and their column names.
-LOT_SHEET_FIELDS = {"차량순번": "lot_seq", "차량번호": "plate_no", "차량명": "vehicle_name", "모델번호/기어": "model_gear",
-                    "주행거리": "mileage", "공고": "notice", "예정가": "planned_price",
-                    "색상/배기량": "color_displacement", "보관소": "storage", "유의사항": "cautions",
-                    "차량설명": "description", "말소등록비": "deregistration_fee"}
-# Title and value cell classes of lot sheets and of the stored detail pages.
-LOT_SHEET_TITLE_CLASSES = ["tit_blue", "tit"]
-LOT_SHEET_VALUE_CLASSES = ["tb_cont", "txt"]
-BID_PERIOD = r"입찰신청 기간\s*:\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일)\s*~\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일) [0-9]{2}시 [0-9]{2}분"
-ANNOUNCED_AT = r"발표일시\s*:\s*([0-9]{4}년 [0-9]{2}월 [0-9]{2}일) [0-9]{2}시 [0-9]{2}분"
-ANNOUNCED_CLOSED = r"발표일시\s*:\s*(마감.*)"
-
-
-def lot_sheet_title(text: Column) -> Column:
-    """Sheet titles to field names: spacing collapsed, variant spellings unified."""
-    t = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return (F.when(t == "모델연도/기어", F.lit("모델번호/기어")).when(t == "예 정 가", F.lit("예정가"))
-            .when(t.startswith("차량설명"), F.lit("차량설명")).when(t.startswith("말소등록비"), F.lit("말소등록비"))
-            .otherwise(t))
+# How the titles of lot sheets begin, without spaces, and the columns their values go to.
+LOT_SHEET_TITLES = {"차량순번": "lot_seq", "차량번호": "plate_no", "차량명": "vehicle_name", "모델번호": "model_gear", "모델연도": "model_gear",
+                    "주행거리": "mileage", "공고": "notice", "예정가": "planned_price", "색상": "color_displacement", "보관소": "storage",
+                    "유의사항": "cautions", "차량설명": "description", "말소등록비": "deregistration_fee"}
+LOT_SHEET_COLUMNS = list(dict.fromkeys(LOT_SHEET_TITLES.values()))
+# Cell classes of titles and of values, on lot sheets and on stored detail pages.
+TITLE_CLASSES, VALUE_CLASSES = ["tit_blue", "tit"], ["tb_cont", "txt"]
+BID_PERIOD, ANNOUNCEMENT = "입찰신청 기간", "발표일시"
 
 
 def _has_class(css: Column, names: list[str]) -> Column:
@@ -417,39 +420,33 @@ def _has_class(css: Column, names: list[str]) -> Column:
 
 
 def lot_sheets(pages: DataFrame) -> DataFrame:
-    """Lot sheets to the twelve wanted fields plus bid start, bid end and announcement.
+    """The titled values of every lot sheet, the first and last day of its bid period and its announcement.
 
-    In a row each title cell takes the first value cell after it; titles that share that
-    value cell yield to the first of them. A later pair of the same field wins. Bid dates
-    come from the 'bid application period' and 'announcement' texts of the sheet; an
-    announcement of a closed sale keeps its text.
+    A title takes the value that comes next in its row, unless another title stands between. Of two titles before a value the
+    first takes it, and of two values of a column the last counts. An announcement without a date keeps its text.
     """
-    cells = cells_of(parse_pages(pages)).filter(F.col("tag").isin("td", "th"))
-    row = Window.partitionBy("page_id", "table_no", "row_no").orderBy("cell_no")
-    is_val = _has_class(F.col("css_class"), LOT_SHEET_VALUE_CLASSES)
-    marked = cells.withColumn("_val", is_val).withColumn(
-        "_next_val", F.min(F.when(F.col("_val"), F.col("cell_no"))).over(
-            row.rowsBetween(1, Window.unboundedFollowing)))
-    titles = marked.filter(_has_class(F.col("css_class"), LOT_SHEET_TITLE_CLASSES) & ~F.col("_val")
-                           & F.col("_next_val").isNotNull())
-    firsts = titles.groupBy("page_id", "table_no", "row_no", "_next_val").agg(
-        F.min_by("text", "cell_no").alias("title"))
-    vals = marked.filter(F.col("_val")).select("page_id", "table_no", "row_no",
-                                               F.col("cell_no").alias("_next_val"), F.col("text").alias("value"))
-    pairs = firsts.join(vals, ["page_id", "table_no", "row_no", "_next_val"]).withColumn(
-        "field", lot_sheet_title(F.col("title"))).filter(F.col("field").isin(*LOT_SHEET_FIELDS))
-    fields = pairs.groupBy("page_id").agg(*[
-        F.max_by(F.when(F.col("field") == k, F.col("value")),
-                 F.when(F.col("field") == k, F.struct("table_no", "row_no", "_next_val"))).alias(v)
-        for k, v in LOT_SHEET_FIELDS.items()])
-    period = cells.filter(F.col("text").rlike(BID_PERIOD) | F.col("text").rlike("발표일시")).groupBy("page_id").agg(
-        F.min_by("text", F.struct("table_no", "row_no", "cell_no")).alias("_t"))
-    kdate = lambda c: F.try_to_date(c, "yyyy년 MM월 dd일")
-    ann = F.regexp_extract(F.col("_t"), ANNOUNCED_AT, 1)
-    closed = F.regexp_extract(F.col("_t"), ANNOUNCED_CLOSED, 1)
-    dates = period.select(
-        "page_id", kdate(F.nullif(F.regexp_extract("_t", BID_PERIOD, 1), F.lit(""))).alias("bid_start_date"),
-        kdate(F.nullif(F.regexp_extract("_t", BID_PERIOD, 2), F.lit(""))).alias("bid_end_date"),
-        F.when(ann != "", F.date_format(kdate(ann), "yyyy-MM-dd")).when(closed != "", closed).alias("announced"))
-    return fields.join(dates, "page_id", "full").select("page_id", *LOT_SHEET_FIELDS.values(), "bid_start_date",
-                                                        "bid_end_date", "announced")
+    def titled(row: Column) -> Column:
+        marked = F.filter(F.transform(row["cells"], lambda c: F.struct(
+            _has_class(c["css_class"], VALUE_CLASSES).alias("is_value"), _has_class(c["css_class"], TITLE_CLASSES).alias("is_title"),
+            F.regexp_replace(c["text"], r"\s+", "").alias("title"), c["text"].alias("value"))), lambda c: c["is_value"] | c["is_title"])
+        # A title counts if it begins the row or follows a value; its value is the next one.
+        begins = F.filter(F.transform(marked, lambda c, i: F.struct(
+            (~c["is_value"] & ((i == 0) | F.get(marked, i - 1)["is_value"])).alias("ok"), c["title"].alias("title"),
+            F.get(F.filter(F.slice(marked, i + 2, F.size(marked)), lambda v: v["is_value"]), F.lit(0))["value"].alias("value"))),
+            lambda c: c["ok"] & c["value"].isNotNull())
+        return begins
+
+    def value(column: str) -> Column:
+        titles = [title for title, name in LOT_SHEET_TITLES.items() if name == column]
+        known = F.filter("titled", lambda c: reduce(or_, [c["title"].startswith(t) for t in titles]))
+        return F.try_element_at(known, F.lit(-1))["value"]
+
+    texts = F.flatten(F.transform("rows", lambda r: F.transform(r["cells"], lambda c: c["text"])))
+    dated = F.get(F.filter(texts, lambda t: t.contains(BID_PERIOD) | t.contains(ANNOUNCEMENT)), F.lit(0))
+    rec = page_rows(pages).select("page_id", F.flatten(F.transform("rows", titled)).alias("titled"), dated.alias("dated"))
+    announced = F.regexp_extract("dated", rf"{ANNOUNCEMENT}\s*[:：]?\s*(.*)", 1)
+    return rec.filter((F.size("titled") > 0) | F.col("dated").isNotNull()).select(
+        "page_id", *(value(c).alias(c) for c in LOT_SHEET_COLUMNS),
+        _date_after(F.col("dated"), BID_PERIOD).alias("bid_start_date"),
+        _date_after(F.regexp_extract("dated", rf"{BID_PERIOD}[^~]*(~.*)", 1), "~").alias("bid_end_date"),
+        F.coalesce(_date_after(F.col("dated"), ANNOUNCEMENT).cast("string"), F.nullif(announced, F.lit(""))).alias("announced"))
