@@ -6,7 +6,7 @@ word and context, over the mean of exp(fit) of all words of the corpus. Shares a
 words themselves, in a table that grows with the corpus and is joined to the documents. The fit comes
 from a network of fixed size, trained on every word of every document: each word has a vector
 as a neighbour and one as a candidate, both sums of one vector hashed from the word and one from its
-ending. The mean is taken over the most frequent words and a weighted sample of the others.
+ending. The logarithm of the mean is a quadratic form of the context, fitted to its exact value in many contexts.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from hammerprice.llm.common import bounded_sample
 ENDINGS, WORDS = 1 << 13, 1 << 15  # hash ranges; a token is ending * WORDS + word, and 0 stands between texts
 SIDE = 3  # words seen on each side
 CACHED_WORDS = 400_000
+FEW_WORDS = 400  # up to this many, means are computed in full
 _token_of: dict[str, int] = {}
 
 
@@ -72,6 +73,8 @@ class MaskedWordNetwork:
         self.place[SIDE] = 0  # the word itself is masked
         self.squares = np.ones((WORDS + ENDINGS, 2, 1), np.float32)
         self.place_squares = np.ones(self.place.shape, np.float32)
+        self.square_terms, self.linear_terms = np.zeros((width, width), np.float32), np.zeros(width, np.float32)
+        self.constant = np.float32(0)
 
     def rivals(self, most: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Tokens that stand for the corpus, and the log of each one's weight: all, or the first half and a draw of the others."""
@@ -91,18 +94,38 @@ class MaskedWordNetwork:
         n = len(seen) - 2 * SIDE
         return np.tanh(sum(self.place[k] * seen[k:k + n] for k in range(2 * SIDE + 1) if k != SIDE))
 
-    def fits(self, tokens: np.ndarray, rivals: int = 384) -> np.ndarray:
+    def exact_log_means(self, hidden: np.ndarray, block: int = 4_096) -> np.ndarray:
+        totals = np.zeros(len(hidden))
+        for start in range(0, len(self.tokens), block):
+            others = self.look_up(self.tokens[start:start + block])[:, self.width:]
+            totals += np.exp(hidden @ others.T) @ self.shares[start:start + block]
+        return np.log(totals)
+
+    def fit_means(self, tokens: np.ndarray, most: int = 12_000) -> None:
+        """Fit the quadratic form to the mean over all known words, in about ``most`` contexts of joined ``tokens``."""
+        hidden = self.hidden(self.look_up(tokens)[:, :self.width].copy())[tokens[SIDE:-SIDE] > 0]
+        hidden = hidden[::max(1, len(hidden) // most)]
+        row, column = np.triu_indices(self.width)
+        terms = np.hstack([hidden[:, row] * hidden[:, column], hidden, np.ones((len(hidden), 1), np.float32)]).astype(np.float64)
+        # A slight pull to zero settles what too few contexts leave open.
+        found = np.linalg.solve(terms.T @ terms + 1e-3 * np.eye(terms.shape[1]),
+                                terms.T @ self.exact_log_means(hidden)).astype(np.float32)
+        self.square_terms[row, column] = found[:len(row)]
+        self.linear_terms, self.constant = found[len(row):-1], found[-1]
+
+    def log_means(self, hidden: np.ndarray) -> np.ndarray:
+        if len(self.tokens) <= FEW_WORDS:
+            return self.exact_log_means(hidden)
+        return np.einsum("ij,ij->i", hidden @ self.square_terms + self.linear_terms, hidden) + self.constant
+
+    def fits(self, tokens: np.ndarray) -> np.ndarray:
         """Of each joined token without the outer zeros, the log of its probability in its context over its share."""
-        others, weights = self.rivals(rivals, np.random.default_rng(0))
-        others, out = self.look_up(others)[:, self.width:].T.copy(), [np.zeros(0, np.float32)]
-        ones = np.ones(len(weights), np.float32)
+        out = [np.zeros(0, np.float32)]
         for piece in pieces(tokens, 1024):
             rows = self.look_up(piece)
             hidden = self.hidden(rows[:, :self.width].copy())
             fit = np.einsum("ij,ij->i", hidden, rows[SIDE:-SIDE, self.width:])
-            total = hidden @ others
-            total += weights
-            out.append(np.where(piece[SIDE:-SIDE] > 0, fit - np.log(np.exp(total, out=total) @ ones), 0))
+            out.append(np.where(piece[SIDE:-SIDE] > 0, fit - self.log_means(hidden), 0))
         return np.concatenate(out)
 
     def text_fits(self, texts: list[list[str]]) -> np.ndarray:
@@ -177,16 +200,18 @@ def representatives(counts: DataFrame, total: int, common: int, sampled: int) ->
     return pd.concat([first, others], ignore_index=True)
 
 
-def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, first_docs: int = 1_000) -> MaskedWordNetwork:
+def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, first_docs: int = 1_000,
+        part_words: int = 4_000_000) -> MaskedWordNetwork:
     """Train on every word of every document.
 
-    The network starts on about ``first_docs`` documents. From there each task trains a copy on its own
-    documents, and the copies are averaged, weighted by their numbers of words.
+    The network starts on about ``first_docs`` documents. Then the documents are dealt to parts of about ``part_words`` words, whatever
+    tasks they were read in. Each part trains a copy, and the copies are averaged, weighted by their numbers of words.
     """
     network = MaskedWordNetwork(representatives(counts, total, common, sampled=50_000), common)
     if not total:
         return network
-    start = joined(map(words_of, bounded_sample(docs, F.xxhash64("text"), first_docs).select("text").toPandas()["text"]))
+    first = bounded_sample(docs, F.xxhash64("text"), first_docs).select("text").orderBy(F.xxhash64("text")).toPandas()
+    start = joined(map(words_of, first["text"]))
     random = np.random.default_rng(1)
     for _ in range(max(1, 400 * 2048 // len(start)) if len(start) > 2048 else 400):
         network.train(start, random)
@@ -205,9 +230,12 @@ def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, f
         part = np.float32(b[0] / (a[0] + b[0]))
         return a[0] + b[0], *(x + part * (y - x) for x, y in zip(a[1:], b[1:]))
 
-    trained = docs.select("text").mapInPandas(train, "n long, vectors binary, place binary").rdd
+    deal = F.xxhash64("doc_id", "text")
+    parts = docs.select("text", deal.alias("deal")).repartition(-(-total // part_words), "deal").sortWithinPartitions("deal")
+    trained = parts.select("text").mapInPandas(train, "n long, vectors binary, place binary").rdd
     _, vectors, place = trained.map(lambda r: (r[0], *(np.frombuffer(x, np.float32) for x in r[1:]))).treeReduce(average, depth=3)
     network.vectors, network.place = vectors.reshape(network.vectors.shape), place.reshape(network.place.shape)
+    network.fit_means(start)
     return network
 
 
