@@ -32,6 +32,9 @@ notices pager pagination popup promo promotion recommended related replies searc
 sponsor sponsored subscribe teaser toolbar widget""".split())
 #: Words that turn such a mark into a remark on the layout, as in "has-sidebar".
 LAYOUT = frozenset("has with no without".split())
+#: Words that may stand beside a mark inside an article. With any other word, as in "share-price", the label names content.
+PARTS = frozenset("""area articles bar block body box btn button buttons container content form icon icons inner item items label left
+link links list message news post posts right row section slot text title top unit wrap wrapper""".split())
 UNMARKED = frozenset("html body main article".split())
 REGIONS = frozenset("body div main section td".split())
 _MARK = re.compile(r"[a-z]+")
@@ -76,7 +79,7 @@ class PageLines(HTMLParser):
         _, skipped, region = self.open[-1]
         in_article = any(t in ("article", "main") for t, _, _ in self.open)
         skipped = skipped or tag in SKIPPED or (tag == "header" and not in_article) or (
-            tag not in UNMARKED and is_marked(attrs))
+            tag not in UNMARKED and is_marked(attrs, in_article))
         if tag == "article" or (tag in REGIONS and not in_article):
             self.regions += 1
             region = self.regions
@@ -112,14 +115,15 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
-def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
+def is_marked(attrs: list[tuple[str, str | None]], in_article: bool = False) -> bool:
+    """Whether an element is marked as something other than the article; inside one, only by a label of such words alone."""
     for name, value in attrs:
         if name == "hidden":
             return True
         if name in ("class", "id", "role") and value:
             for label in value.lower().split():
                 words = set(_MARK.findall(label))
-                if words & MARKS and not words & LAYOUT:
+                if words & MARKS and not words & LAYOUT and not (in_article and words - MARKS - PARTS):
                     return True
     return False
 

@@ -68,7 +68,7 @@ class ToxicityModel:
         self.base = (toxic + 0.5) / (toxic + clean + 1)
         self.drift = 0.25  # what each word costs, so that totals fall in clean text
         self.decay, self.rate = 1.0, 1.0
-        self.slope, self.bias = 1.0, 0.0
+        self.slope, self.bias = 1.0, -1e9  # until calibrated with texts of both labels, no text is toxic
         self.cache: dict[str, float] = {}
 
     def word_score(self, word: str) -> float:
@@ -157,7 +157,7 @@ def fit(labelled: DataFrame, most_docs: int = 12_000, calibration_docs: int = 3_
     """Learn from (doc_id, text, label) with label 1 for toxic texts.
 
     The classifier is fitted on a sample of about ``most_docs`` rows and calibrated on about
-    ``calibration_docs`` of them. With no rows at all no text is toxic.
+    ``calibration_docs`` of them. Without rows of both labels no text is toxic.
     """
     sample = bounded_sample(labelled, F.col("doc_id"), most_docs)
     model = ToxicityModel(term_counts(sample).toPandas())

@@ -222,3 +222,11 @@ def test_search_reaches_nearly_all_neighbours(spark):
         assert right / len(got) >= 0.9
     few = rotated_codes.nearest(index.filter("vec_id < 4"), queries.filter("vec_id = 0"), rotation, 10)
     assert few.count() == 3
+
+
+def test_labels_inside_an_article_must_name_no_content():
+    page = ("<body><article><p>{0}</p><section id='notice-of-the-court'><p>The court gives notice of the sale.</p></section>"
+            "<p class='share-price'>The share price rose a little.</p><div class='share-buttons'>Tell a friend</div>"
+            "<div class='related-posts'>Read this next</div></article></body>").format("Some long text of the article. " * 9)
+    text = html_text.main_text(page)
+    assert "notice of the sale" in text and "price rose" in text and "friend" not in text and "next" not in text

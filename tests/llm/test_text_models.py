@@ -110,6 +110,15 @@ def test_toxicity_finds_passages_and_unseen_forms(spark):
     assert [(p.start, p.stop) for p in got[0].passages] == [(len(words), len(words) + 1)]
 
 
+def test_nothing_is_toxic_without_toxic_examples(spark):
+    for rows in ([], [(1, EN, 0), (2, DE, 0)]):
+        model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+        shared = spark.sparkContext.broadcast(model)
+        texts = spark.createDataFrame([(EN,), ("",), (None,)], "text string")
+        found = texts.select(toxicity.prediction(texts.text, shared).alias("p")).collect()
+        assert [r.p.predicted for r in found] == [0, 0, 0]
+
+
 def test_many_mildly_toxic_words_make_a_passage():
     # Invented words: "milda" to "mildj" are five times as frequent in toxic texts, the others are not.
     counts = [("", 1_000, 1_000)] + [(f"mild{c}$", 500, 100) for c in "abcdefghij"] + [(f"plain{c}$", 500, 500) for c in "abcdefghij"]
