@@ -94,11 +94,12 @@ class MaskedWordNetwork:
         n = len(seen) - 2 * SIDE
         return np.tanh(sum(self.place[k] * seen[k:k + n] for k in range(2 * SIDE + 1) if k != SIDE))
 
-    def exact_log_means(self, hidden: np.ndarray, block: int = 4_096) -> np.ndarray:
+    def exact_log_means(self, hidden: np.ndarray, block: int = 256) -> np.ndarray:
         totals = np.zeros(len(hidden))
         for start in range(0, len(self.tokens), block):
             others = self.look_up(self.tokens[start:start + block])[:, self.width:]
-            totals += np.exp(hidden @ others.T) @ self.shares[start:start + block]
+            total = hidden @ others.T
+            totals += np.exp(total, out=total) @ self.shares[start:start + block].astype(np.float32)
         return np.log(totals)
 
     def fit_means(self, tokens: np.ndarray, most: int = 12_000) -> None:
