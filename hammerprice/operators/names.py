@@ -2,9 +2,9 @@
 
 Dictionaries (brand aliases, model aliases, model classes) are small fixed-size
 tables; their order is the row order of their files. Listing texts are reduced to
-distinct values first, each is matched against the broadcast dictionary by substring
-containment (longest key wins, then the earliest dictionary position), and the result
-is joined back to the rows. The work grows with distinct texts times dictionary keys.
+distinct values first, each is searched once for all dictionary keys it contains
+(longest key wins, then the earliest dictionary position), and the result is joined back to
+the rows. The work grows with the length of the distinct texts, not with the dictionary.
 """
 
 from __future__ import annotations

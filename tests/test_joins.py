@@ -13,7 +13,7 @@ def test_contains_join_plans_agree(spark):
     keys = spark.createDataFrame([("GN",), ("KGN",), ("소린",), ("abcd",), ("c",)], "k string")
     want = sorted((t, k) for (t,) in texts.collect() for (k,) in keys.collect() if t is not None and k in t)
     assert _pairs(contains_join(texts, "t", keys, "k")) == want
-    assert _pairs(contains_join(texts, "t", keys, "k", max_broadcast_rows=0)) == want
+    assert _pairs(contains_join(texts, "t", keys, "k", max_broadcast_keys=0)) == want
 
 
 def test_contains_join_with_equal_keys(spark):
@@ -21,5 +21,10 @@ def test_contains_join_with_equal_keys(spark):
     keys = spark.createDataFrame([("a", "GN"), ("b", "car"), ("b", "zz")], "kg string, k string")
     for limit in (10, 0):
         got = sorted((r.g, r.t, r.k) for r in contains_join(texts, "t", keys, "k", equal=[("g", "kg")],
-                                                             max_broadcast_rows=limit).collect())
+                                                             max_broadcast_keys=limit).collect())
         assert got == [("a", "GN car", "GN"), ("b", "GN car", "car")]
+
+
+def test_contains_join_without_keys(spark):
+    texts = spark.createDataFrame([("a",), (None,)], "t string")
+    assert _pairs(contains_join(texts, "t", spark.createDataFrame([], "k string"), "k")) == []

@@ -1,3 +1,5 @@
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,15 +35,18 @@ def test_rank_segmentations_and_coverage(spark):
     assert all(len(x.bin_counts) == 30 and sum(x.bin_counts) == x["count"] for x in cmp)
 
 
-def test_oof_uses_other_folds_only(spark):
-    rows = [(i, "A" if i % 2 else "B", 100 * i) for i in range(1, 41)]
+@pytest.mark.parametrize("stat", ["median", "mean"])
+def test_oof_uses_other_folds_only(spark, stat):
+    # Prices repeat, one is missing, and category C occurs once, so no other fold knows it.
+    rows = [(i, "C" if i == 40 else "A" if i % 2 else "B", None if i == 7 else 100 * (i % 9)) for i in range(1, 41)]
     df = spark.createDataFrame(rows, "result_id long, brand string, winning_price long")
-    enc = feat.oof_target_encoding(df.select("result_id", "brand"), df).collect()
+    enc = feat.oof_target_encoding(df.select("result_id", "brand"), df, stat).collect()
     folds = {r.result_id: r.f for r in df.select("result_id", feat.fold_of(F.col("result_id")).alias("f")).collect()}
-    import statistics
+    assert len(enc) == len(rows)
     for e in enc:
-        same = [p for i, b, p in rows if b == rows[e.result_id - 1][1] and folds[i] != folds[e.result_id]]
-        assert abs(e.encoded - statistics.median(same)) < 1e-9
+        others = [(b, p) for i, b, p in rows if folds[i] != folds[e.result_id] and p is not None]
+        same = [p for b, p in others if b == rows[e.result_id - 1][1]] or [p for _, p in others]
+        assert abs(e.encoded - getattr(statistics, stat)(same)) < 1e-9
 
 
 def test_winsorized_and_label_codes(spark):
