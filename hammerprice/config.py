@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 DEFAULT_AS_OF = dt.date(2025, 9, 15)
 
@@ -28,10 +28,6 @@ class CapOptions:
         """Cells are trimmed only when both clip bounds are set."""
         return self.clip_lower is not None and self.clip_upper is not None
 
-    def structural(self) -> "CapOptions":
-        """The same options with the quantile reset: all requests that agree here share one pass."""
-        return replace(self, quantile=CapOptions.quantile)
-
     @classmethod
     def names(cls) -> list[str]:
         return [f.name for f in fields(cls)]

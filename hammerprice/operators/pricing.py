@@ -6,11 +6,10 @@ aggregated to an interpolated price quantile at five levels, from the full cell
 to the whole market. Each lot takes the nearest cell within tolerance, else the
 first coarser level that has history.
 
-Scale notes: quantiles use Spark's exact ``percentile``, whose partial buffers hold
-distinct prices with counts, so a hot key costs memory in distinct prices, not rows.
-The tolerance search is an equi-join on exploded neighbour cells (at most
-(2*year_tol+1)*(2*disp_tol/disp_bin+1)*(2*mile_tol/mile_bin+1) probes per lot), never
-a join of every lot with every cell of its model.
+Scale notes: caps come from running counts of rows by price, so a hot key costs one sorted
+pass over its distinct prices, which spills, and all option sets share one plan. The
+tolerance search is an equi-join on blocks of neighbouring cells, never a join of every lot
+with every cell of its model.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ import datetime as dt
 from functools import reduce
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hammerprice.config import CapOptions
+from hammerprice.config import CAP_OPTION_TYPES, CapOptions
+from hammerprice.operators.windows import with_one_row
 from hammerprice.session import ensure_checkpoint_dir
 
 CELL = ["brand", "model", "year", "disp_bin", "mile_bin"]
@@ -48,8 +48,9 @@ def exclude_month(df: DataFrame, year: int | None = 2025, month: int | None = 8,
     return df.filter(d.isNull() | (d < F.lit(start)) | (d >= F.lit(end)))
 
 
-def bin_expr(col: str, width: int) -> Column:
-    return (F.floor(F.col(col) / F.lit(width)) * F.lit(width)).cast("int")
+def bin_expr(col: str, width: int | Column) -> Column:
+    width = F.lit(width) if isinstance(width, int) else width
+    return (F.floor(F.col(col) / width) * width).cast("int")
 
 
 def with_bins(df: DataFrame, disp_bin: int = 500, mile_bin: int = 5000) -> DataFrame:
@@ -112,15 +113,13 @@ def cap_levels_multi(history: DataFrame, quantiles: Sequence[float],
         F.percentile(F.col(price), list(quantiles)).alias("caps"),
         F.count(F.col(price)).alias("cap_n"),
     )
-    out = agg.withColumn("level", _level_name(F.col("_gid")))
-    null_own_key = None
-    for name, keys in LEVELS:
-        if not keys:
-            continue
-        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        cond = (F.col("level") == name) & any_null
-        null_own_key = cond if null_own_key is None else null_own_key | cond
-    return out.filter(~null_own_key).select("level", *CELL, "caps", "cap_n")
+    return agg.withColumn("level", _level_name(F.col("_gid"))).filter(_own_key_known()).select("level", *CELL, "caps", "cap_n")
+
+
+def _own_key_known() -> Column:
+    """No key of the row's own level is null."""
+    return reduce(lambda a, b: a & b, [
+        (F.col("level") != name) | reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]) for name, keys in LEVELS if keys])
 
 
 def cap_levels(results: DataFrame, opts: CapOptions = CapOptions()) -> DataFrame:
@@ -170,50 +169,143 @@ def nearest_cells(lots: DataFrame, cells: DataFrame, opts: CapOptions = CapOptio
     )
 
 
-def caps_for_lots(results: DataFrame, schedule: DataFrame, opts: CapOptions,
-                  quantiles: Sequence[float]) -> DataFrame:
-    """Caps of every scheduled lot for several quantiles sharing the other options.
+# Options that decide how the history is cut, binned and trimmed, and those that decide which cells are near.
+HISTORY_OPTIONS = ["disp_bin", "mile_bin", "clip_lower", "clip_upper", "exclude_year", "exclude_month"]
+NEAR_OPTIONS = ["year_tol", "disp_tol", "mile_tol"]
+
+
+def option_row(spark: SparkSession, opts: CapOptions) -> DataFrame:
+    """One option set as a table with the struct column ``options``."""
+    return spark.range(1).select(F.struct(*[F.lit(getattr(opts, k)).cast(t).alias(k) for k, t in CAP_OPTION_TYPES.items()])
+                                 .alias("options"))
+
+
+def numbered_options(options: DataFrame) -> DataFrame:
+    """Every different option set with two numbers: sets with the same ``hist_id`` read the history alike, and those
+    with the same ``near_id`` also agree on which cells are near."""
+    ensure_checkpoint_dir(options.sparkSession)
+    history = [F.col(f"options.{k}") for k in HISTORY_OPTIONS]
+    near = history + [F.col(f"options.{k}") for k in NEAR_OPTIONS]
+    return options.select("options").distinct().withColumns({
+        "hist_id": F.dense_rank().over(Window.orderBy(*history)), "near_id": F.dense_rank().over(Window.orderBy(*near))}).checkpoint()
 
-    One history pass feeds every quantile and level: the levels, far fewer rows than the
-    history, are checkpointed and then joined once each. Returns one row per lot and quantile
-    with schedule_id, quantile, bid_cap, cap_n and cap_level.
+
+def for_each_set(df: DataFrame, sets: DataFrame, number: str) -> DataFrame:
+    """Every row once for each different ``number`` of the option sets, with the options as struct column ``o``.
+
+    The sets travel as one row. Each of them reads all rows, so they are few long before their size matters.
     """
-    ensure_checkpoint_dir(results.sparkSession)
-    levels = cap_levels_multi(prepared_history(results, opts), quantiles).checkpoint()
-    lots = with_bins(schedule, opts.disp_bin, opts.mile_bin).select("schedule_id", *CELL)
-
-    near = nearest_cells(lots, levels.filter(F.col("level") == "cell"), opts)
-    tagged = lots.join(near.select("schedule_id", F.struct("caps", "cap_n").alias("l_tolerance")),
-                       "schedule_id", "left")
-    for name, keys in LEVELS[1:-1]:
-        lv = levels.filter(F.col("level") == name).select(*keys, F.struct("caps", "cap_n").alias(f"l_{name}"))
-        tagged = tagged.join(lv, keys, "left")
-    glob = levels.filter(F.col("level") == "global").select(
-        F.lit(0).alias("_one"), F.struct("caps", F.lit(None).cast("bigint").alias("cap_n")).alias("l_global"))
-    # The global level is exactly one row, so this broadcast has a fixed size.
-    tagged = tagged.withColumn("_one", F.lit(0)).join(F.broadcast(glob), "_one", "left")
-
-    order = ["tolerance", "bmy", "bm", "b", "global"]
-    chosen = F.coalesce(*[
-        F.when(F.col(f"l_{n}").isNotNull(), F.struct(
-            F.col(f"l_{n}.caps").alias("caps"), F.col(f"l_{n}.cap_n").alias("cap_n"), F.lit(n).alias("cap_level")))
-        for n in order
-    ])
-    picked = tagged.select("schedule_id", chosen.alias("c"))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return picked.select(
-        "schedule_id",
-        F.posexplode(F.when(F.col("c").isNotNull(), qs).otherwise(qs)).alias("_qi", "quantile"),
-        "c",
-    ).select(
-        "schedule_id", "quantile",
-        F.col("c.caps")[F.col("_qi")].alias("bid_cap"),
-        F.col("c.cap_n").alias("cap_n"),
-        F.coalesce(F.col("c.cap_level"), F.lit("global")).alias("cap_level"),
-    )
+    one_of_each = sets.dropDuplicates([number]).select("hist_id", "near_id", F.col("options").alias("o"))
+    return with_one_row(df, one_of_each.agg(F.collect_list(F.struct("*")).alias("_sets"))).select(*df.columns, F.inline("_sets"))
+
+
+def with_own_bins(df: DataFrame) -> DataFrame:
+    """As :func:`with_bins`, with the bin widths of each row's options ``o``."""
+    return df.withColumns({"disp_bin": bin_expr("displacement_cc", F.col("o.disp_bin")),
+                           "mile_bin": bin_expr("mileage_km", F.col("o.mile_bin"))})
+
+
+def interpolated(share: Column, n: Column, up_to: Column, price: Column, over: WindowSpec | None = None) -> Column:
+    """The quantile ``share`` of a group's ``n`` prices; ``up_to`` counts those that are not above the row's price."""
+    place = (n - 1) * share
+    below, above = F.floor(place), F.ceil(place)
+    low, high = (F.min(F.when(up_to > edge, price)) for edge in (below, above))
+    if over is not None:
+        low, high = low.over(over), high.over(over)
+    return F.when(below == above, low.cast("double")).otherwise((above - place) * low + (place - below) * high)
+
+
+def with_running_counts(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``priced``, the group's number of prices, and ``up_to``, how many of them are not above the row's price."""
+    n = F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)
+    whole = Window.partitionBy(*group)
+    return counts.withColumns({"priced": F.sum(n).over(whole), "up_to": F.sum(n).over(whole.orderBy("price"))})
+
+
+def price_counts(results: DataFrame, sets: DataFrame, price: str = "winning_price") -> DataFrame:
+    """(hist_id, cell, price, n): :func:`prepared_history` for every option set at once, counted by price."""
+    rows = for_each_set(results.select("auction_date", "brand", "model", "year", "displacement_cc", "mileage_km",
+                                       F.col(price).alias("price")), sets, "hist_id")
+    day = F.col("auction_date")
+    excluded = (F.year(day) == F.col("o.exclude_year")) & (F.month(day) == F.col("o.exclude_month"))
+    trims = F.col("o.clip_lower").isNotNull() & F.col("o.clip_upper").isNotNull()
+    complete = F.col("year").isNotNull() & F.col("disp_bin").isNotNull() & F.col("mile_bin").isNotNull()
+    cell = ["hist_id", *CELL]
+    counts = (with_own_bins(rows.filter(~F.coalesce(excluded, F.lit(False)))).filter(~trims | complete)
+              .groupBy(*cell, "price").agg(F.count(F.lit(1)).alias("n"), F.first("o").alias("o")))
+    group = Window.partitionBy(*cell)
+    low, high = (F.round(interpolated(F.col(f"o.{k}"), F.col("priced"), F.col("up_to"), F.col("price"), group), 4)
+                 for k in ("clip_lower", "clip_upper"))
+    bounded = with_running_counts(counts, cell).withColumns({"_n": F.sum("n").over(group), "_low": low, "_high": high})
+    return bounded.filter(~trims | (F.col("_n") < 2) | F.col("price").between(F.col("_low"), F.col("_high"))).select(*cell, "price", "n")
+
+
+def cap_levels_by_set(results: DataFrame, sets: DataFrame) -> DataFrame:
+    """The five levels for every way to read the history; ``caps`` maps each quantile asked for to its price."""
+    group = ["hist_id", "level", *CELL]
+    counts = (price_counts(results, sets)
+              .groupingSets([[F.col(c) for c in ["hist_id", "price", *keys]] for _, keys in LEVELS], "hist_id", "price", *CELL)
+              .agg(F.grouping_id("hist_id", "price", *CELL).alias("_gid"), F.sum("n").alias("n"))
+              .withColumn("level", _level_name(F.col("_gid"))).filter(_own_key_known()))
+    quantiles = sets.select("hist_id", F.col("options.quantile").alias("quantile")).distinct()
+    caps = (with_running_counts(counts, group).join(quantiles, "hist_id").groupBy(*group, "quantile", "priced")
+            .agg(interpolated(F.col("quantile"), F.col("priced"), F.col("up_to"), F.col("price")).alias("cap")))
+    return caps.groupBy(*group, F.col("priced").alias("cap_n")).agg(
+        F.map_from_entries(F.collect_list(F.struct("quantile", "cap"))).alias("caps"))
+
+
+def nearest_by_set(lots: DataFrame, cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """:func:`nearest_cells` for every option set: schedule_id, near_id, caps and cap_n.
+
+    Cells lie in blocks one bin wider than the tolerance, so a lot looks into three blocks each way, however
+    large its tolerance is.
+    """
+    def steps(df: DataFrame) -> DataFrame:
+        widths = {"y": F.col("o.year_tol").cast("long"), "d": F.floor(F.col("o.disp_tol") / F.col("o.disp_bin")),
+                  "m": F.floor(F.col("o.mile_tol") / F.col("o.mile_bin"))}
+        places = {"y": F.col("year").cast("long"), "d": F.floor(F.col("disp_bin") / F.col("o.disp_bin")),
+                  "m": F.floor(F.col("mile_bin") / F.col("o.mile_bin"))}
+        return df.withColumns({f"{k}_tol": v for k, v in widths.items()} | places).withColumns(
+            {f"{k}_block": F.floor(F.col(k) / (F.col(f"{k}_tol") + 1)) for k in "ydm"})
+
+    blocks = ["near_id", "brand", "model", "y_block", "d_block", "m_block"]
+    ways = sets.groupBy("near_id", "hist_id").agg(F.first("options").alias("o"))
+    placed = steps(cells.join(ways, "hist_id")).select(*blocks, *[F.col(k).alias(f"cell_{k}") for k in "ydm"], "caps", "cap_n")
+    probes = steps(lots)
+    for k in "ydm":
+        probes = probes.withColumn(f"{k}_block", F.explode(F.array(*[F.col(f"{k}_block") + i for i in (-1, 0, 1)])))
+    away = {k: F.abs(F.col(k) - F.col(f"cell_{k}")) for k in "ydm"}
+    near = probes.select("schedule_id", *blocks, *"ydm", *[f"{k}_tol" for k in "ydm"]).join(placed, blocks)
+    for k in "ydm":
+        near = near.filter(away[k] <= F.col(f"{k}_tol"))
+    order = F.struct(sum(away.values()), -F.col("cap_n"), "cell_y", "cell_d", "cell_m")
+    return near.groupBy("schedule_id", "near_id").agg(F.min_by(F.struct("caps", "cap_n"), order).alias("l_tolerance"))
+
+
+def caps_by_options(results: DataFrame, schedule: DataFrame, options: DataFrame) -> DataFrame:
+    """schedule_id, options, bid_cap, cap_n and cap_level of every lot under every different set in ``options``.
+
+    All sets are rows of one plan: the history is read once, and binned once for each way that the sets ask for. The levels,
+    far fewer rows than the history, are stored and then joined once each.
+    """
+    sets = numbered_options(options)
+    levels = cap_levels_by_set(results, sets).checkpoint()
+    lots = with_own_bins(for_each_set(schedule.select("schedule_id", "brand", "model", "year", "displacement_cc", "mileage_km"),
+                                      sets, "near_id"))
+    near = nearest_by_set(lots, levels.filter(F.col("level") == "cell"), sets)
+    tagged = lots.join(near, ["schedule_id", "near_id"], "left")
+    for name, keys in LEVELS[1:]:
+        n = F.col("cap_n") if keys else F.lit(None).cast("long").alias("cap_n")
+        own = levels.filter(F.col("level") == name).select("hist_id", *keys, F.struct("caps", n).alias(f"l_{name}"))
+        tagged = tagged.join(own, ["hist_id", *keys], "left")
+    found = F.coalesce(*[F.when(F.col(f"l_{n}").isNotNull(), F.struct(f"l_{n}.caps", f"l_{n}.cap_n", F.lit(n).alias("cap_level")))
+                         for n in ["tolerance", *LEVEL_NAMES[1:]]])
+    return tagged.select("schedule_id", "near_id", found.alias("c")).join(sets.select("near_id", "options"), "near_id").select(
+        "schedule_id", "options", F.col("c.caps")[F.col("options.quantile")].alias("bid_cap"), F.col("c.cap_n").alias("cap_n"),
+        F.coalesce("c.cap_level", F.lit("global")).alias("cap_level"))
 
 
 def bid_caps(results: DataFrame, schedule: DataFrame, opts: CapOptions = CapOptions()) -> DataFrame:
     """Every scheduled lot with bid_cap, cap_n and cap_level under one option set."""
-    caps = caps_for_lots(results, schedule, opts, [opts.quantile]).drop("quantile")
+    caps = caps_by_options(results, schedule, option_row(results.sparkSession, opts)).drop("options")
     return schedule.join(caps, "schedule_id", "left")

@@ -1,11 +1,13 @@
 import datetime as dt
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
-from hammerprice.config import CapOptions
+from hammerprice.config import CAP_OPTION_TYPES, CapOptions
 from hammerprice.operators import pricing
 from hammerprice.plans import pricing as jobs
+from hammerprice.sources.tables import Tables
 from tests.helpers import assert_matches_sql, data_root
 
 
@@ -77,3 +79,20 @@ def test_backtest_covers_the_held_out_month(spark):
     month = spark.read.parquet(f"{root}/auction_results.parquet").filter("date_format(auction_date, 'yyyyMM') = '202508'")
     assert sum(r.lots for r in rows) == month.count() > 0
     assert all(r.win_rate == r.won_lots / r.lots and (r.mean_margin is None) == (r.won_lots == 0) for r in rows)
+
+
+def test_caps_of_several_option_sets_at_once(spark):
+    """Each set's near cells are those that the search for a single set finds."""
+    t = Tables(spark, data_root("sf0.001"))
+    sets = [CapOptions(), CapOptions(quantile=0.5), CapOptions(quantile=0.3, disp_bin=300, mile_bin=7000, year_tol=1, clip_lower=None),
+            CapOptions(exclude_month=None, mile_tol=2_000_000_000, year_tol=0)]
+    options = reduce(lambda a, b: a.union(b), [pricing.option_row(spark, o) for o in [*sets, sets[0]]])
+    caps = pricing.caps_by_options(t.auction_results, t.auction_schedule, options).select("*", "options.*").collect()
+    assert len(caps) == len(sets) * t.auction_schedule.count()
+    for opts in sets[:3]:
+        levels = pricing.cap_levels_multi(pricing.prepared_history(t.auction_results, opts), [opts.quantile])
+        lots = pricing.with_bins(t.auction_schedule, opts.disp_bin, opts.mile_bin)
+        near = pricing.nearest_cells(lots, levels.filter(F.col("level") == "cell"), opts).collect()
+        got = {r.schedule_id: (r.bid_cap, r.cap_n) for r in caps
+               if r.cap_level == "tolerance" and all(r[k] == getattr(opts, k) for k in CAP_OPTION_TYPES)}
+        assert near and got == {r.schedule_id: (r.caps[0], r.cap_n) for r in near}
