@@ -10,7 +10,7 @@ one word further at a time, and counts the accepting ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _PLAIN = bytes(_BREAK if b in b".,;:!?\n\x0b\x0c\r" else _SPACE if b == 9 else b
 _BLOCK_BYTES = 16 << 20
 _BLOCK_IDS = 1 << 21
 _SLICES = 1 << 10
+_STATES = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -272,66 +273,108 @@ def buckets_of(ids: np.ndarray, at: np.ndarray, length: int, bits: int) -> np.nd
     return (mixed * _MIX >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def frequent_buckets(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int) -> Broadcast:
-    """One bit for each hash bucket: whether its phrases occur ``least`` times or more, taken together.
+def sliced_counts(places: np.ndarray, counts: np.ndarray, width: int, first: int = 0) -> pa.RecordBatch:
+    """Counts at rising places as one row for each slice of ``width`` places, squeezed; slices are numbered from ``first``."""
+    slices, starts = np.unique(places // width, return_index=True)
+    ends = [*starts[1:], len(places)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(slices + first, pa.int64()), pa.array([squeezed(np.diff(places[a:b] % width, prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
+         pa.array([squeezed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["slice", "steps", "counts"])
 
-    A bucket's count stops at ``least``. Counts travel in slices of neighbouring buckets, without the empty ones.
-    """
+
+def slice_sums(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(slice, count at each of its places), summed over rows of :func:`sliced_counts` that come in order of their slice."""
+    current, total = None, np.zeros(width, np.int64)
+    for batch in batches:
+        for key, steps, counts in zip(*(batch.column(i) for i in range(3))):
+            if key.as_py() != current:
+                if current is not None:
+                    yield current, total
+                current = key.as_py()
+                total[:] = 0
+            total[np.cumsum(unsqueezed(steps))] += unsqueezed(counts)
+    if current is not None:
+        yield current, total
+
+
+def summed_slices(ids: DataFrame, count: Callable, finish: Callable, schema: str) -> DataFrame:
+    """Rows that ``finish`` makes of the slices, after the counts of all tasks met there."""
+    return (ids.mapInArrow(count, "slice long, steps binary, counts binary").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(finish, schema))
+
+
+def frequent_buckets(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int) -> Broadcast:
+    """One bit for each hash bucket: whether its phrases occur ``least`` times or more, taken together."""
     width = (1 << bits) // _SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in id_arrays(batches):
             found, n = np.unique(buckets_of(words, promising(words, length, shorter), length, bits), return_counts=True)
-            slices, starts = np.unique(found // width, return_index=True)
-            ends, n = [*starts[1:], len(found)], np.minimum(n, least)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slices, pa.int64()), pa.array([squeezed(np.diff(found[a:b] % width, prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
-                 pa.array([squeezed(n[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["slice", "steps", "counts"])
+            yield sliced_counts(found, np.minimum(n, least), width)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, total = None, np.zeros(width, np.int32)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, total in slice_sums(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())],
+                                             ["slice", "frequent"])
 
-        def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()),
-                                               pa.array([np.packbits(total >= least).tobytes()], pa.binary())], ["slice", "frequent"])
-
-        for batch in batches:
-            for key, steps, counts in zip(*(batch.column(i) for i in range(3))):
-                if key.as_py() != current:
-                    if current is not None:
-                        yield row()
-                    current = key.as_py()
-                    total[:] = 0
-                at = np.cumsum(unsqueezed(steps))
-                total[at] = np.minimum(total[at] + unsqueezed(counts), least)
-        if current is not None:
-            yield row()
-
-    rows = (ids.mapInArrow(count, "slice long, steps binary, counts binary").repartition("slice").sortWithinPartitions("slice")
-            .mapInArrow(add, "slice long, frequent binary").toArrow())
+    rows = summed_slices(ids, count, finish, "slice long, frequent binary").toArrow()
     bitmap = np.zeros((_SLICES, width // 8), np.uint8)
     for key, frequent in zip(rows["slice"].to_pylist(), rows["frequent"].to_pylist()):
         bitmap[key] = np.frombuffer(frequent, np.uint8)
     return ids.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
 
-def frequent_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int, most_in_trie: int) -> DataFrame:
-    """(w1, w2, ..., f) of all phrases of ``length`` words that occur ``least`` times or more."""
-    columns = [f"w{i}" for i in range(1, length + 1)]
-    schema = ", ".join(f"{c} int" for c in columns)
-    buckets = frequent_buckets(ids, length, shorter, least, bits)
+def distinct_phrases(phrases: np.ndarray) -> np.ndarray:
+    """The different columns of ``phrases``, in order."""
+    phrases = phrases[:, np.lexsort(phrases[::-1])]
+    return phrases[:, np.append(True, (np.diff(phrases) != 0).any(axis=0))[:phrases.shape[1]]]
+
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def candidate_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], buckets: Broadcast, bits: int, columns: list[str]) -> DataFrame:
+    """The different phrases of ``length`` words in frequent buckets. They travel squeezed, in slices of neighbouring buckets."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in id_arrays(batches):
             at = promising(words, length, shorter)
             own = buckets_of(words, at, length, bits)
-            at = at[buckets.value[own >> 3] >> (7 - (own & 7)) & 1 > 0]
-            found = np.stack([words[at + step] for step in range(length)])
-            found = found[:, np.lexsort(found)]
-            found = found[:, np.append(True, (np.diff(found) != 0).any(axis=0))[:found.shape[1]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in found], columns)
+            kept = buckets.value[own >> 3] >> (7 - (own & 7)) & 1 > 0
+            at, part = at[kept], own[kept] >> max(0, bits - _SLICES.bit_length() + 1)
+            found = distinct_phrases(np.stack([part, *(words[at + step] for step in range(length))]))
+            slices, starts = np.unique(found[0], return_index=True)
+            ends = [*starts[1:], found.shape[1]]
+            steps = [np.diff(found[1, a:b], prepend=0) for a, b in zip(starts, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slices, pa.int64()), pa.array([squeezed(np.concatenate([first, found[2:, a:b].reshape(-1)]))
+                                                         for first, a, b in zip(steps, starts, ends)], pa.binary())], ["slice", "phrases"])
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, waiting = None, [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in distinct_phrases(np.concatenate(held, axis=1))], columns)
+
+        for batch in batches:
+            for key, data in zip(batch.column(0), batch.column(1)):
+                if key.as_py() != current:
+                    if held:
+                        yield rows()
+                    current, held, waiting = key.as_py(), [], 0
+                phrases = unsqueezed(data).reshape(length, -1)
+                held.append(np.concatenate([np.cumsum(phrases[:1], axis=1, dtype=np.int32), phrases[1:]]))
+                waiting += phrases.shape[1]
+                if waiting > max(_BLOCK_IDS, held[0].shape[1]):
+                    held, waiting = [distinct_phrases(np.concatenate(held, axis=1))], 0
+        if held:
+            yield rows()
 
-    tries = tries_of(ids.mapInArrow(candidates, schema).distinct().checkpoint(), columns, most_in_trie)
+    return (ids.mapInArrow(find, "slice long, phrases binary").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(unite, ", ".join(f"{c} int" for c in columns)))
+
+
+def frequent_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int, most_in_trie: int) -> DataFrame:
+    """(w1, w2, ..., f) of all phrases of ``length`` words that occur ``least`` times or more."""
+    columns = [f"w{i}" for i in range(1, length + 1)]
+    buckets = frequent_buckets(ids, length, shorter, least, bits)
+    tries = tries_of(candidate_phrases(ids, length, shorter, buckets, bits, columns).checkpoint(), columns, most_in_trie)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(len(t.value.check), np.int64) for t in tries]
@@ -339,13 +382,18 @@ def frequent_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], leas
             for trie, total in zip(tries, totals):
                 states = trie.value.accepting(words)
                 total += np.bincount(states[states >= 0], minlength=len(total))
-        for trie, total in zip(tries, totals):
+        for i, total in enumerate(totals):
             states = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in trie.value.phrases(states).T),
-                                              pa.array(total[states])], [*columns, "f"])
+            yield sliced_counts(states, total[states], _STATES, i << 32)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, total in slice_sums(batches, _STATES):
+            trie, part = divmod(key, 1 << 32)
+            states = np.flatnonzero(total >= least)
+            words = tries[trie].value.phrases(states + part * _STATES)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in words.T), pa.array(total[states])], [*columns, "f"])
 
-    return (ids.mapInArrow(count, schema + ", f long").groupBy(*columns).agg(F.sum("f").alias("f"))
-            .filter(F.col("f") >= least).checkpoint())
+    return summed_slices(ids, count, finish, ", ".join(f"{c} int" for c in columns) + ", f long").checkpoint()
 
 
 def score(a: Column, l: Column, r: Column) -> Column:
