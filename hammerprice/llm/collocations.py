@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hammerprice.operators.windows import top_k_per_group
 from hammerprice.session import ensure_checkpoint_dir
 
 UNKNOWN_LANGUAGE = "und"
@@ -446,7 +447,6 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, mo
     three = cuts.select("lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), F.col("f").alias("a"),
                         F.when(early, F.col("f1")).otherwise(F.col("f12")).alias("l"),
                         F.when(early, F.col("f23")).otherwise(F.col("f3")).alias("r"), F.least("after1", "after2").alias("score"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (two.union(three).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
-            .join(F.broadcast(totals), "lang")
+    best = top_k_per_group(two.union(three), ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], F.lit(most), salt_col="phrase")
+    return (best.join(F.broadcast(totals), "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
