@@ -3,14 +3,14 @@
 Phrases are counted level by level, as Apriori does: a phrase can only be frequent if all its parts are.
 Texts become arrays of word numbers. For each length, positions whose shorter phrases are frequent
 are dealt to hash buckets, and a phrase is a candidate only if its whole bucket is frequent. So
-the many rare phrases are never listed. The candidates go into double-array tries of
-bounded size, which are broadcast. Each task moves the states of all its positions through a trie at once,
-one word further at a time, and counts the accepting ones.
+the many rare phrases are never listed. The tasks count the candidates of their own texts, and the counts meet in
+slices of neighbouring buckets. So no task ever holds all candidates. Tasks only look up which pairs are frequent:
+in a double-array trie of bounded size or, if there are more pairs, in a bitmap of their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ _PLAIN = bytes(_BREAK if b in b".,;:!?\n\x0b\x0c\r" else _SPACE if b == 9 else b
 _BLOCK_BYTES = 16 << 20
 _BLOCK_IDS = 1 << 21
 _SLICES = 1 << 10
-_STATES = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,9 +110,8 @@ def encoded(texts: DataFrame, vocabulary: list[Broadcast]) -> DataFrame:
             for part in vocabulary:
                 if lang in part.value:
                     listed, ids = part.value[lang]
-                    at = pc.index_in(known.dictionary, listed)
-                    hit = np.flatnonzero(at.is_valid().to_numpy(zero_copy_only=False))
-                    numbers[hit] = ids[at.drop_null().to_numpy()]
+                    at = pc.index_in(listed, known.dictionary)  # the block has fewer words to hash than the vocabulary
+                    numbers[at.drop_null().to_numpy()] = ids[at.is_valid().to_numpy(zero_copy_only=False)]
             own = numbers[known.indices.to_numpy()] if len(words) else numbers[:0]
             ids = np.insert(own, np.flatnonzero(first), 0)
             ids = ids[(ids > 0) | (np.append(ids[1:], 0) > 0)]  # one 0 between two known runs is enough
@@ -227,17 +225,6 @@ class PhraseTrie:
         return np.stack(words[::-1], axis=1)
 
 
-def tries_of(phrases: DataFrame, columns: Sequence[str], most: int) -> list[Broadcast]:
-    """Tries of all ``phrases``, each of about ``most`` at most."""
-    context = phrases.sparkSession.sparkContext
-    n = phrases.count()
-    parts = -(-n // most)
-    deal = F.pmod(F.xxhash64(*columns), F.lit(max(parts, 1)))
-    return [context.broadcast(PhraseTrie(np.stack([c.to_numpy() for c in phrases.filter(deal == i).select(*columns).toArrow().columns],
-                                                  axis=1)))
-            for i in range(parts)]
-
-
 # Counting
 
 def id_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -254,17 +241,23 @@ def id_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def promising(ids: np.ndarray, length: int, shorter: list[Broadcast]) -> np.ndarray:
-    """Starts of the phrases of ``length`` words whose parts are all frequent; ``shorter`` holds those one word shorter."""
+def promising(ids: np.ndarray, length: int, shorter: Broadcast | None) -> np.ndarray:
+    """Starts of the phrases of ``length`` words whose parts may be frequent; ``shorter`` knows those one word shorter."""
     if length == 2:
         frequent = ids > 0
+    elif isinstance(shorter.value, PhraseTrie):
+        frequent = shorter.value.accepting(ids) >= 0
     else:
-        frequent = np.zeros(max(0, len(ids) - length + 2), bool)
-        for trie in shorter:
-            frequent |= trie.value.accepting(ids) >= 0
+        at = promising(ids, 2, None)
+        frequent = np.zeros(max(0, len(ids) - 1), bool)
+        frequent[at] = marked(shorter.value, buckets_of(ids, at, 2, (8 * len(shorter.value)).bit_length() - 1))
     return np.flatnonzero(frequent[:-1] & frequent[1:])
 
 
+def marked(bitmap: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return bitmap[buckets >> 3] >> (7 - (buckets & 7)) & 1 > 0
+
+
 def buckets_of(ids: np.ndarray, at: np.ndarray, length: int, bits: int) -> np.ndarray:
     """The hash bucket of each phrase of ``length`` words starting ``at``."""
     mixed = np.zeros(len(at), np.uint64)
@@ -274,12 +267,12 @@ def buckets_of(ids: np.ndarray, at: np.ndarray, length: int, bits: int) -> np.nd
     return (mixed * _MIX >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def sliced_counts(places: np.ndarray, counts: np.ndarray, width: int, first: int = 0) -> pa.RecordBatch:
-    """Counts at rising places as one row for each slice of ``width`` places, squeezed; slices are numbered from ``first``."""
+def sliced_counts(places: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    """Counts at rising places as one row for each slice of ``width`` places, squeezed."""
     slices, starts = np.unique(places // width, return_index=True)
     ends = [*starts[1:], len(places)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(slices + first, pa.int64()), pa.array([squeezed(np.diff(places[a:b] % width, prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
+        [pa.array(slices, pa.int64()), pa.array([squeezed(np.diff(places[a:b] % width, prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
          pa.array([squeezed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["slice", "steps", "counts"])
 
 
@@ -298,103 +291,105 @@ def slice_sums(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[
         yield current, total
 
 
-def summed_slices(ids: DataFrame, count: Callable, finish: Callable, schema: str) -> DataFrame:
-    """Rows that ``finish`` makes of the slices, after the counts of all tasks met there."""
-    return (ids.mapInArrow(count, "slice long, steps binary, counts binary").repartition("slice").sortWithinPartitions("slice")
-            .mapInArrow(finish, schema))
+def full_buckets(rows: DataFrame, count: Callable, least: int, bits: int) -> Broadcast:
+    """One bit for each hash bucket: whether the rows of :func:`sliced_counts` that ``count`` makes add up to ``least`` there."""
+    width = (1 << bits) // _SLICES
 
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, total in slice_sums(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())],
+                                             ["slice", "full"])
+
+    found = (rows.mapInArrow(count, "slice long, steps binary, counts binary").repartition("slice").sortWithinPartitions("slice")
+             .mapInArrow(finish, "slice long, full binary").toArrow())
+    bitmap = np.zeros((_SLICES, width // 8), np.uint8)
+    for key, full in zip(found["slice"], found["full"]):
+        bitmap[key.as_py()] = np.frombuffer(full.as_buffer(), np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
-def frequent_buckets(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int) -> Broadcast:
-    """One bit for each hash bucket: whether its phrases occur ``least`` times or more, taken together."""
-    width = (1 << bits) // _SLICES
 
+def frequent_buckets(ids: DataFrame, length: int, shorter: Broadcast | None, least: int, bits: int) -> Broadcast:
+    """One bit for each hash bucket: whether its phrases occur ``least`` times or more, taken together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in id_arrays(batches):
             found, n = np.unique(buckets_of(words, promising(words, length, shorter), length, bits), return_counts=True)
-            yield sliced_counts(found, np.minimum(n, least), width)
+            yield sliced_counts(found, np.minimum(n, least), (1 << bits) // _SLICES)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, total in slice_sums(batches, width):
-            yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), pa.array([np.packbits(total >= least).tobytes()], pa.binary())],
-                                             ["slice", "frequent"])
+    return full_buckets(ids, count, least, bits)
+
+
+def known_pairs(pairs: DataFrame, bits: int, most_in_trie: int) -> Broadcast:
+    """What :func:`promising` needs to find the ``pairs`` (w1, w2): a trie of up to ``most_in_trie``, or else their hash buckets."""
+    if pairs.count() <= most_in_trie:
+        columns = pairs.select("w1", "w2").toArrow().columns
+        return pairs.sparkSession.sparkContext.broadcast(PhraseTrie(np.stack([c.to_numpy() for c in columns], axis=1)))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.stack([c.to_numpy() for c in batch.columns], axis=1).reshape(-1)
+            found = np.unique(buckets_of(words, np.arange(0, len(words), 2), 2, bits))
+            yield sliced_counts(found, np.ones(len(found), np.int32), (1 << bits) // _SLICES)
+
+    return full_buckets(pairs.select("w1", "w2"), mark, 1, bits)
 
-    rows = summed_slices(ids, count, finish, "slice long, frequent binary").toArrow()
-    bitmap = np.zeros((_SLICES, width // 8), np.uint8)
-    for key, frequent in zip(rows["slice"].to_pylist(), rows["frequent"].to_pylist()):
-        bitmap[key] = np.frombuffer(frequent, np.uint8)
-    return ids.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
+def summed_phrases(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of ``phrases``, in order, and the sum of each one's ``counts``."""
+    order = np.lexsort(phrases[::-1])
+    phrases = phrases[:, order]
+    starts = np.flatnonzero(np.append(True, (np.diff(phrases) != 0).any(axis=0))[:len(order)])
+    return phrases[:, starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
-def distinct_phrases(phrases: np.ndarray) -> np.ndarray:
-    """The different columns of ``phrases``, in order."""
-    phrases = phrases[:, np.lexsort(phrases[::-1])]
-    return phrases[:, np.append(True, (np.diff(phrases) != 0).any(axis=0))[:phrases.shape[1]]]
 
+def frequent_phrases(ids: DataFrame, length: int, shorter: Broadcast | None, least: int, bits: int) -> DataFrame:
+    """(w1, w2, ..., f) of all phrases of ``length`` words that occur ``least`` times or more.
+
+    Only phrases in frequent buckets are counted. Their counts travel squeezed, in slices of neighbouring buckets.
+    """
+    columns = [f"w{i}" for i in range(1, length + 1)]
+    buckets = frequent_buckets(ids, length, shorter, least, bits)
 
-def candidate_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], buckets: Broadcast, bits: int, columns: list[str]) -> DataFrame:
-    """The different phrases of ``length`` words in frequent buckets. They travel squeezed, in slices of neighbouring buckets."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in id_arrays(batches):
             at = promising(words, length, shorter)
             own = buckets_of(words, at, length, bits)
-            kept = buckets.value[own >> 3] >> (7 - (own & 7)) & 1 > 0
-            at, part = at[kept], own[kept] >> max(0, bits - _SLICES.bit_length() + 1)
-            found = distinct_phrases(np.stack([part, *(words[at + step] for step in range(length))]))
+            kept = marked(buckets.value, own)
+            at, part = at[kept], (own[kept] // ((1 << bits) // _SLICES)).astype(np.int32)
+            found, n = summed_phrases(np.stack([part, *(words[at + step] for step in range(length))]), np.ones(len(at), np.int64))
             slices, starts = np.unique(found[0], return_index=True)
-            ends = [*starts[1:], found.shape[1]]
-            steps = [np.diff(found[1, a:b], prepend=0) for a, b in zip(starts, ends)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slices, pa.int64()), pa.array([squeezed(np.concatenate([first, found[2:, a:b].reshape(-1)]))
-                                                         for first, a, b in zip(steps, starts, ends)], pa.binary())], ["slice", "phrases"])
+            spans = list(zip(starts, [*starts[1:], len(n)]))
+            phrases = [squeezed(np.concatenate([np.diff(found[1, a:b], prepend=0), found[2:, a:b].reshape(-1)])) for a, b in spans]
+            yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(phrases, pa.binary()),
+                                              pa.array([squeezed(n[a:b]) for a, b in spans], pa.binary())], ["slice", "phrases", "counts"])
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, waiting = None, [], 0
 
+        def total() -> tuple[np.ndarray, np.ndarray]:
+            return summed_phrases(np.concatenate([p for p, _ in held], axis=1), np.concatenate([n for _, n in held]))
+
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in distinct_phrases(np.concatenate(held, axis=1))], columns)
+            phrases, n = total()
+            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in phrases[:, n >= least]), pa.array(n[n >= least])],
+                                              [*columns, "f"])
 
         for batch in batches:
-            for key, data in zip(batch.column(0), batch.column(1)):
+            for key, data, counts in zip(*(batch.column(i) for i in range(3))):
                 if key.as_py() != current:
                     if held:
                         yield rows()
                     current, held, waiting = key.as_py(), [], 0
                 phrases = unsqueezed(data).reshape(length, -1)
-                held.append(np.concatenate([np.cumsum(phrases[:1], axis=1, dtype=np.int32), phrases[1:]]))
+                phrases = np.concatenate([np.cumsum(phrases[:1], axis=1, dtype=np.int32), phrases[1:]])
+                held.append((phrases, unsqueezed(counts).astype(np.int64)))
                 waiting += phrases.shape[1]
-                if waiting > max(_BLOCK_IDS, held[0].shape[1]):
-                    held, waiting = [distinct_phrases(np.concatenate(held, axis=1))], 0
+                if waiting > max(_BLOCK_IDS, held[0][0].shape[1]):
+                    held, waiting = [total()], 0
         if held:
             yield rows()
 
-    return (ids.mapInArrow(find, "slice long, phrases binary").repartition("slice").sortWithinPartitions("slice")
-            .mapInArrow(unite, ", ".join(f"{c} int" for c in columns)))
-
-
-def frequent_phrases(ids: DataFrame, length: int, shorter: list[Broadcast], least: int, bits: int, most_in_trie: int) -> DataFrame:
-    """(w1, w2, ..., f) of all phrases of ``length`` words that occur ``least`` times or more."""
-    columns = [f"w{i}" for i in range(1, length + 1)]
-    buckets = frequent_buckets(ids, length, shorter, least, bits)
-    tries = tries_of(candidate_phrases(ids, length, shorter, buckets, bits, columns).checkpoint(), columns, most_in_trie)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(t.value.check), np.int64) for t in tries]
-        for words in id_arrays(batches):
-            for trie, total in zip(tries, totals):
-                states = trie.value.accepting(words)
-                total += np.bincount(states[states >= 0], minlength=len(total))
-        for i, total in enumerate(totals):
-            states = np.flatnonzero(total)
-            yield sliced_counts(states, total[states], _STATES, i << 32)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, total in slice_sums(batches, _STATES):
-            trie, part = divmod(key, 1 << 32)
-            states = np.flatnonzero(total >= least)
-            words = tries[trie].value.phrases(states + part * _STATES)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in words.T), pa.array(total[states])], [*columns, "f"])
-
-    return summed_slices(ids, count, finish, ", ".join(f"{c} int" for c in columns) + ", f long").checkpoint()
+    return (ids.mapInArrow(count, "slice long, phrases binary, counts binary").repartition("slice").sortWithinPartitions("slice")
+            .mapInArrow(unite, ", ".join(f"{c} int" for c in columns) + ", f long").checkpoint())
 
 
 def score(a: Column, l: Column, r: Column) -> Column:
@@ -414,6 +409,7 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, mo
     Null languages count as ``und``, and null texts as empty ones. Repeated rows count each time. Other columns are ignored,
     and a table without words gives no rows. ``hash_bits`` sets the number of hash buckets, by default
     one or two for each word, with an upper bound of 2^30; fewer only mean more candidates to count.
+    Up to ``most_in_trie`` frequent pairs are looked up in a trie, more of them by their hash bucket.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary"))
@@ -425,8 +421,8 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, mo
     bits = hash_bits or min(30, max(20, int(all_words).bit_length()))
     ids = encoded(texts, vocabulary_parts(spark, words, n_words, most_in_vocabulary)).checkpoint()
 
-    pairs = frequent_phrases(ids, 2, [], least, bits, most_in_trie)
-    triples = frequent_phrases(ids, 3, tries_of(pairs, ["w1", "w2"], most_in_trie), least, bits, most_in_trie)
+    pairs = frequent_phrases(ids, 2, None, least, bits)
+    triples = frequent_phrases(ids, 3, known_pairs(pairs, bits, most_in_trie), least, bits)
 
     def word(i: int) -> DataFrame:
         return words.select(F.col("id").alias(f"w{i}"), F.col("word").alias(f"word{i}"), F.col("n").alias(f"f{i}"),

@@ -181,3 +181,14 @@ def test_tries_lead_to_their_phrases_only():
     assert [s >= 0 for s in states] == [tuple(text[i:i + 3].tolist()) in known for i in range(len(text) - 2)]
     at = np.flatnonzero(states >= 0)
     assert (trie.phrases(states[at]) == np.stack([text[at], text[at + 1], text[at + 2]], axis=1)).all()
+
+
+def test_many_frequent_pairs_are_not_gathered_in_one_place(spark):
+    ids = np.array([0, 1, 2, 3, 0, 2, 3, 4, 0, 3, 1] * 10, np.int32)
+    texts = spark.createDataFrame([(bytearray(collocations.squeezed(ids)),)] * 3, "ids binary")
+    pairs = collocations.frequent_phrases(texts, 2, None, 30, 20)
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 30), (2, 3, 60), (3, 4, 30), (3, 1, 30)}
+    looked_up = [collocations.known_pairs(pairs, 20, most) for most in (100, 1)]
+    assert isinstance(looked_up[1].value, np.ndarray) and looked_up[1].value.nbytes == 1 << 17  # its size does not follow the pairs
+    starts = [collocations.promising(ids, 3, known).tolist() for known in looked_up]
+    assert starts[0] == starts[1]
