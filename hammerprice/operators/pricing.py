@@ -133,31 +133,35 @@ def nearest_cells(lots: DataFrame, cells: DataFrame, opts: CapOptions = CapOptio
 
     ``lots`` has schedule_id and the CELL columns; ``cells`` the cell-level rows with
     caps and cap_n. Distance is |dyear| + |ddisp|/disp_bin + |dmile|/mile_bin; ties go to
-    the larger cap_n, then the lowest (year, disp_bin, mile_bin).
+    the larger cap_n, then the lowest (year, disp_bin, mile_bin). Lots of equal cells are looked up once. The places
+    around them are shuffled: they are many times more than the lots, too many for a broadcast.
     """
     kd = opts.disp_tol // opts.disp_bin
     km = opts.mile_tol // opts.mile_bin
+    own = [F.col(c).alias(f"lot_{c}") for c in CELL]
     probes = (
-        lots.select("schedule_id", *CELL)
+        lots.select(*CELL).distinct()
         .filter(F.col("year").isNotNull() & F.col("disp_bin").isNotNull() & F.col("mile_bin").isNotNull())
         .withColumn("_dy", F.explode(F.sequence(F.lit(-opts.year_tol), F.lit(opts.year_tol))))
         .withColumn("_dd", F.explode(F.sequence(F.lit(-kd), F.lit(kd))))
         .withColumn("_dm", F.explode(F.sequence(F.lit(-km), F.lit(km))))
         .select(
-            "schedule_id", "brand", "model",
+            *own, "brand", "model",
             (F.col("year") + F.col("_dy")).alias("year"),
             (F.col("disp_bin") + F.col("_dd") * opts.disp_bin).alias("disp_bin"),
             (F.col("mile_bin") + F.col("_dm") * opts.mile_bin).alias("mile_bin"),
             (F.abs(F.col("_dy")) + F.abs(F.col("_dd")) + F.abs(F.col("_dm"))).cast("double").alias("distance"),
         )
     )
-    joined = probes.join(cells.select(*CELL, "caps", "cap_n"), CELL)
-    best = joined.groupBy("schedule_id").agg(
+    joined = probes.hint("merge").join(cells.select(*CELL, "caps", "cap_n"), CELL)
+    nearest = joined.groupBy(*[f"lot_{c}" for c in CELL]).agg(
         F.min(F.struct(
             F.col("distance"), (-F.col("cap_n")).alias("neg_n"), F.col("year"), F.col("disp_bin"),
             F.col("mile_bin"), F.col("caps"), F.col("cap_n"),
         )).alias("b")
     )
+    best = (lots.select("schedule_id", *own).hint("merge").join(nearest, [f"lot_{c}" for c in CELL])
+            .groupBy("schedule_id").agg(F.min("b").alias("b")))
     return best.select(
         "schedule_id",
         F.col("b.year").alias("cell_year"),

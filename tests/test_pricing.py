@@ -96,3 +96,15 @@ def test_caps_of_several_option_sets_at_once(spark):
         got = {r.schedule_id: (r.bid_cap, r.cap_n) for r in caps
                if r.cap_level == "tolerance" and all(r[k] == getattr(opts, k) for k in CAP_OPTION_TYPES)}
         assert near and got == {r.schedule_id: (r.caps[0], r.cap_n) for r in near}
+
+
+def test_places_around_lots_are_not_broadcast(spark, capsys):
+    keys = "brand string, model string, year int, disp_bin int, mile_bin int"
+    lots = spark.createDataFrame([(i, "B", "M", 2020, 1500, 30000) for i in (1, 2, 2, None)] + [(3, "B", None, 2020, 1500, 30000)],
+                                 f"schedule_id long, {keys}")
+    cells = spark.createDataFrame([("B", "M", 2021, 1500, 30000, [5.0], 2), ("B", "M", 2020, 2000, 30000, [6.0], 3)],
+                                  f"{keys}, caps array<double>, cap_n long")
+    near = pricing.nearest_cells(lots, cells)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted((r.schedule_id or 0, r.distance, r.caps[0]) for r in near.collect()) == [(i, 1.0, 6.0) for i in (0, 1, 2)]
