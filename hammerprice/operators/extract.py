@@ -28,9 +28,21 @@ PARSE_SCHEMA = ("page_id long, elem string, table_no int, row_no int, cell_no in
                 "tables int, error string")
 
 
+# A task parses pages of about this many characters in all before it hands on what it found.
+PARSED_AT_ONCE = 1_000_000
+
+
+def _few_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same pages in smaller runs: parsed cells take many times the memory of their markup."""
+    for pdf in batches:
+        read = pd.Series([len(html or "") for html in pdf["html"]], index=pdf.index, dtype="int64").cumsum()
+        for _, few in pdf.groupby(read // PARSED_AT_ONCE):
+            yield few
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [c.split()[0] for c in PARSE_SCHEMA.split(", ")]
-    for pdf in batches:
+    for pdf in _few_pages(batches):
         out = []
         for page_id, html in zip(pdf["page_id"], pdf["html"]):
             cells, links, tables, err = parse_page(html)

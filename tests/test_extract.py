@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from hammerprice.functions.html import parse_page
@@ -110,3 +111,15 @@ def test_rows_of_nested_tables_are_no_records(spark):
     html = f"<table><tr>{cells}</tr><tr><td><table><tr>{cells}</tr></table></td></tr></table>"
     pages = spark.createDataFrame([(1, "result_list", "http://a/b", html)], "page_id long, kind string, url string, html string")
     assert extract.result_list_records(pages).count() == 1
+
+
+def _big_pages():
+    """Made-up pages of 400,000 characters each, as one batch, and one without markup."""
+    html = "<table>" + "<tr><td>made up</td></tr>" * 16_000 + "</table>"
+    return pd.DataFrame({"page_id": range(6), "url": "u", "html": [html] * 5 + [None]})
+
+
+def test_cells_of_big_pages_are_handed_on_a_few_pages_at_a_time():
+    found = list(extract._parse_batches(iter([_big_pages()])))
+    assert max(f["page_id"].nunique() for f in found) <= 3
+    assert [len(f) for f in found] and sum(len(f) for f in found) == 5 * 16_001 + 1
