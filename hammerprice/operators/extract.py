@@ -130,13 +130,14 @@ def _rows_of_page(html: str | None) -> list[tuple]:
     return found
 
 
+def _add_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _few_pages(batches):
+        yield pdf.assign(rows=[_rows_of_page(html) for html in pdf["html"]])
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """page_id, url, html and the table rows of every page, which is parsed once."""
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pdf.assign(rows=[_rows_of_page(html) for html in pdf["html"]])
-
-    return pages.select("page_id", "url", "html").mapInPandas(parse, f"page_id long, url string, html string, rows {ROWS}")
+    return pages.select("page_id", "url", "html").mapInPandas(_add_rows, f"page_id long, url string, html string, rows {ROWS}")
 
 
 def _next_cells(row: Column) -> Column:

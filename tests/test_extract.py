@@ -123,3 +123,9 @@ def test_cells_of_big_pages_are_handed_on_a_few_pages_at_a_time():
     found = list(extract._parse_batches(iter([_big_pages()])))
     assert max(f["page_id"].nunique() for f in found) <= 3
     assert [len(f) for f in found] and sum(len(f) for f in found) == 5 * 16_001 + 1
+
+
+def test_rows_of_big_pages_are_handed_on_a_few_pages_at_a_time():
+    found = list(extract._add_rows(iter([_big_pages()])))
+    assert max(len(f) for f in found) <= 3
+    assert [len(rows) for f in found for rows in f["rows"]] == [16_000] * 5 + [0]
