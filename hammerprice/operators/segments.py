@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.operators.windows import with_one_row
+from hammerprice.session import ensure_checkpoint_dir
 
 PRICE = "winning_price"
 SEGMENT_CRITERIA = ["tier", "size_class", "age_segment"]
 
 
-def segment_labels(results: DataFrame) -> DataFrame:
-    """result_id with tier (brand median vs quantiles of brand medians), size class and age segment."""
+def segment_labels(results: DataFrame, *others: str) -> DataFrame:
+    """result_id and ``others`` with tier (brand median vs quantiles of brand medians), size class and age segment.
+
+    The tiers, one row per brand, are stored, so that the join sees their size and the history stays where it is.
+    """
+    ensure_checkpoint_dir(results.sparkSession)
     medians = results.groupBy("brand").agg(F.median(PRICE).alias("_bm"))
     cuts = medians.agg(F.percentile("_bm", [0.8, 0.6, 0.4]).alias("_c"))
     tiers = with_one_row(medians, cuts).select(
         "brand", F.when(F.col("_bm") >= F.col("_c")[0], "Luxury").when(F.col("_bm") >= F.col("_c")[1], "Premium")
-        .when(F.col("_bm") >= F.col("_c")[2], "Mid-range").otherwise("Economy").alias("tier"))
+        .when(F.col("_bm") >= F.col("_c")[2], "Mid-range").otherwise("Economy").alias("tier")).checkpoint()
     newest = results.agg(F.max("year").alias("_newest"))
     cc = F.col("displacement_cc")
     size = (F.when(cc.isNull(), "Unknown").when(cc < 1000, "Mini").when(cc < 1600, "Compact")
@@ -28,7 +33,7 @@ def segment_labels(results: DataFrame) -> DataFrame:
     age = F.col("_newest") - F.col("year")
     age_seg = F.when(age <= 3, "New").when(age <= 7, "Recent").when(age <= 15, "Mature").otherwise("Classic")
     rows = with_one_row(results, newest).join(tiers, "brand", "left")
-    return rows.select("result_id", "tier", size.alias("size_class"), age_seg.alias("age_segment"))
+    return rows.select("result_id", *others, "tier", size.alias("size_class"), age_seg.alias("age_segment"))
 
 
 def segment_coverage(results: DataFrame, min_samples: int = 30) -> DataFrame:

@@ -60,3 +60,10 @@ def test_winsorized_and_label_codes(spark):
         per.setdefault(c.column, []).append((c.value, c.code))
     for col, vals in per.items():
         assert [code for _, code in sorted(vals, key=lambda v: v[0].encode())] == list(range(len(vals)))
+
+
+@pytest.mark.parametrize("query", [seg.segment_labels])
+def test_history_is_not_shuffled_for_its_segments(spark, query):
+    results = spark.read.parquet(f"{data_root('sf0.001')}/auction_results.parquet")
+    plan = query(results)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "Aggregate [brand" in step or ("Join" in step and "(result_id" in step)]
