@@ -37,7 +37,7 @@ def segment_labels(results: DataFrame, *others: str) -> DataFrame:
 
 
 def segment_coverage(results: DataFrame, min_samples: int = 30) -> DataFrame:
-    labels = segment_labels(results).join(results.select("result_id", "brand", "model"), "result_id")
+    labels = segment_labels(results, "brand", "model")
     crit = SEGMENT_CRITERIA + ["brand", "model"]
     long = labels.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("criterion"), F.col(c).alias("category")) for c in crit])).alias("_c")).select("_c.*")
