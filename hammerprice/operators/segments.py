@@ -57,7 +57,7 @@ def key_sets() -> list[tuple[str, list[str]]]:
 
 def rank_segmentations(results: DataFrame, min_samples: int = 30, min_cv_rows: int = 5) -> DataFrame:
     """Score = sufficient groups * mean group size / (1 + mean CV over groups of 5+ rows)."""
-    rows = segment_labels(results).join(results.select("result_id", PRICE), "result_id")
+    rows = segment_labels(results, PRICE)
     sets = key_sets()
     g = rows.groupingSets([[F.col(c) for c in keys] for _, keys in sets], *SEGMENT_CRITERIA).agg(
         F.grouping_id(*SEGMENT_CRITERIA).alias("_gid"), F.count(F.lit(1)).alias("n"),

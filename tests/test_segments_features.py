@@ -62,7 +62,7 @@ def test_winsorized_and_label_codes(spark):
         assert [code for _, code in sorted(vals, key=lambda v: v[0].encode())] == list(range(len(vals)))
 
 
-@pytest.mark.parametrize("query", [seg.segment_labels, seg.segment_coverage])
+@pytest.mark.parametrize("query", [seg.segment_labels, seg.segment_coverage, seg.rank_segmentations])
 def test_history_is_not_shuffled_for_its_segments(spark, query):
     results = spark.read.parquet(f"{data_root('sf0.001')}/auction_results.parquet")
     plan = query(results)._jdf.queryExecution().optimizedPlan().toString().splitlines()
