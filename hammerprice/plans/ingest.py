@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.operators import cleaning, ingest, names
@@ -51,14 +51,13 @@ def ingest_to_table(spark: SparkSession, feed_rows: DataFrame, existing: DataFra
 def load_table(rows: DataFrame, existing: DataFrame, kind: str, table_path: str, quarantine_path: str) -> int:
     """Write the merged table partitioned by auction month, quarantine rejected rows with their
     reasons, and return the number of valid input rows."""
-    coerced = ingest.coerce(rows, kind)
+    seen = Observation()
+    coerced = ingest.coerce(rows, kind).observe(seen, F.count_if(F.size("reasons") == 0).alias("valid"))
     (coerced.filter(F.size("reasons") > 0).select("file_name", "row_no", F.lit(kind).alias("kind"), "reasons")
      .write.mode("overwrite").parquet(quarantine_path))
     merged = ingest.merge_rows(existing, rows, kind).withColumn("auction_month", F.date_format("auction_date", "yyyy-MM"))
-    # Ranges keep the rows of a month together, but split one that is too large for a task.
-    (merged.repartitionByRange("auction_month", *ingest.NATURAL_KEY)
-     .write.mode("overwrite").partitionBy("auction_month").parquet(table_path))
-    return coerced.filter(F.size("reasons") == 0).count()
+    ingest.by_month(merged).write.mode("overwrite").partitionBy("auction_month").parquet(table_path)
+    return seen.get["valid"]
 
 
 #: Where the fields of a raw listing stand: the canonical header names first, then those of some sites only.

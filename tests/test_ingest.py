@@ -116,3 +116,20 @@ def test_raw_prices_follow_the_unit_of_the_site(spark):
     got = {r.auction_house: r for r in jobs.load_rows(named).collect()}
     assert (got["saebyeok"].price, got["saebyeok"].year, got["saebyeok"].fuel) == ("22870000", "2021", "LPG")
     assert (got["haneul"].price, got["haneul"].auction_date, got["haneul"].fuel) == ("6480000", "2024-05-26", None)
+
+
+def test_load_reads_its_rows_twice_at_most(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(brand):
+        read.add(1)
+        return brand
+
+    rows = [("results/a.csv", i, 0, "2020" if i else "?", "1000", str(i), "5", f"2024-0{i % 3 + 1}-05") for i in range(10)]
+    feed = _feed(spark, rows).repartition(1).withColumn("brand", counted.asNondeterministic()("brand"))
+    old = spark.createDataFrame([], RESULT_SCHEMA)
+    assert jobs.load_table(feed, old, "results", f"{tmp_path}/table", f"{tmp_path}/rejects") == 9
+    assert read.value <= 2 * len(rows)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 9 and spark.read.parquet(f"{tmp_path}/rejects").count() == 1
+    assert all(len(list(month.glob("*.parquet"))) == 1 for month in (tmp_path / "table").glob("auction_month=*"))
