@@ -29,7 +29,18 @@ ENDINGS, WORDS = 1 << 13, 1 << 15  # hash ranges; a token is ending * WORDS + wo
 SIDE = 3  # words seen on each side
 CACHED_WORDS = 400_000
 FEW_WORDS = 400  # up to this many, means are computed in full
-_token_of: dict[str, int] = {}
+
+
+class Tokens(dict):
+    """The token of each word, hashed when the word first comes up."""
+
+    def __missing__(self, word: str) -> int:
+        plain, ending = word.encode("utf-8", "replace"), word[-3:].encode("utf-8", "replace")
+        token = self[word] = (crc32(ending) % (ENDINGS - 1) + 1) * WORDS + crc32(plain) % (WORDS - 1) + 1
+        return token
+
+
+_token_of = Tokens()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -40,9 +51,6 @@ def tokens_of(words: list[str]) -> np.ndarray:
     """The hashed words, as positive numbers."""
     if len(_token_of) > CACHED_WORDS:
         _token_of.clear()
-    for word in set(words).difference(_token_of):
-        plain = word.encode("utf-8", "replace")
-        _token_of[word] = (crc32(word[-3:].encode("utf-8", "replace")) % (ENDINGS - 1) + 1) * WORDS + crc32(plain) % (WORDS - 1) + 1
     return np.fromiter(map(_token_of.__getitem__, words), np.int64, len(words))
 
 
@@ -167,8 +175,11 @@ class MaskedWordNetwork:
                 ranked = at[order]
                 starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
                 step, moved = np.add.reduceat(slope.take(order, 0), starts).reshape(-1, 2, w), ranked[starts]
-                self.squares[moved] += np.square(step).mean(2, keepdims=True)
-                self.vectors[moved] += (rate * step / np.sqrt(self.squares[moved])).reshape(-1, 2 * w)
+                squares = self.squares.take(moved, 0)
+                squares += np.einsum("ijk,ijk->ij", step, step)[:, :, None] / w
+                self.squares[moved] = squares
+                step *= rate / np.sqrt(squares)
+                self.vectors[moved] += step.reshape(-1, 2 * w)
 
 
 def word_counts(docs: DataFrame, held: int = 300_000) -> DataFrame:
@@ -232,7 +243,9 @@ def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, f
         return a[0] + b[0], *(x + part * (y - x) for x, y in zip(a[1:], b[1:]))
 
     deal = F.xxhash64("doc_id", "text")
-    parts = docs.select("text", deal.alias("deal")).repartition(-(-total // part_words), "deal").sortWithinPartitions("deal")
+    n_parts = -(-total // part_words)
+    # However many partitions the shuffle makes, only so many copies are trained and sent on.
+    parts = docs.select("text", deal.alias("deal")).repartition(n_parts, "deal").sortWithinPartitions("deal").coalesce(n_parts)
     trained = parts.select("text").mapInPandas(train, "n long, vectors binary, place binary").rdd
     _, vectors, place = trained.map(lambda r: (r[0], *(np.frombuffer(x, np.float32) for x in r[1:]))).treeReduce(average, depth=3)
     network.vectors, network.place = vectors.reshape(network.vectors.shape), place.reshape(network.place.shape)
