@@ -6,7 +6,8 @@ word and context, over the mean of exp(fit) of all words of the corpus. Shares a
 words themselves, in a table that grows with the corpus and is joined to the documents. The fit comes
 from a network of fixed size, trained on every word of every document: each word has a vector
 as a neighbour and one as a candidate, both sums of one vector hashed from the word and one from its
-ending. The logarithm of the mean is a quadratic form of the context, fitted to its exact value in many contexts.
+ending. The mean adds up the most frequent words one by one and all others in groups of similar vectors, of which every
+word of the corpus is a member: the mean of exp(fit) in a group follows from the mean and covariance of its vectors.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from hammerprice.llm.common import bounded_sample
 ENDINGS, WORDS = 1 << 13, 1 << 15  # hash ranges; a token is ending * WORDS + word, and 0 stands between texts
 SIDE = 3  # words seen on each side
 CACHED_WORDS = 400_000
-FEW_WORDS = 400  # up to this many, means are computed in full
+SINGLE_WORDS = 64  # the most frequent words, which means take one by one
+GROUPS = 16  # of all other words
 
 
 class Tokens(dict):
@@ -69,11 +71,11 @@ def pieces(tokens: np.ndarray, size: int) -> Iterator[np.ndarray]:
 class MaskedWordNetwork:
     """How well each word fits the words around it, against all words of the corpus."""
 
-    def __init__(self, words: pd.DataFrame, common: int, width: int = 16):
-        """``words``: rows (word, share) that stand for the corpus, the ``common`` most frequent ones first."""
+    def __init__(self, words: pd.DataFrame, width: int = 16):
+        """``words``: rows (word, share) of the most frequent words of the corpus, in order."""
         self.tokens, self.shares = tokens_of(list(words["word"])), words["share"].to_numpy(np.float64)
-        self.up_to = np.cumsum(self.shares)
-        self.log_share = dict(zip(words["word"][:common], np.log(self.shares[:common])))
+        self.log_share = dict(zip(words["word"], np.log(self.shares)))
+        self.single = set(words["word"][:SINGLE_WORDS])
         self.width, random = width, np.random.default_rng(0)
         self.vectors = np.zeros((WORDS + ENDINGS, 2 * width), np.float32)
         self.vectors[:, :width] = random.normal(0, 0.3, (WORDS + ENDINGS, width))
@@ -81,19 +83,18 @@ class MaskedWordNetwork:
         self.place[SIDE] = 0  # the word itself is masked
         self.squares = np.ones((WORDS + ENDINGS, 2, 1), np.float32)
         self.place_squares = np.ones(self.place.shape, np.float32)
-        self.square_terms, self.linear_terms = np.zeros((width, width), np.float32), np.zeros(width, np.float32)
-        self.constant = np.float32(0)
-
-    def rivals(self, most: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens that stand for the corpus, and the log of each one's weight: all, or the first half and a draw of the others."""
-        if len(self.tokens) <= most:
-            return self.tokens, np.log(self.shares).astype(np.float32)
-        first = most // 2
-        before, rest = self.up_to[first - 1], self.up_to[-1] - self.up_to[first - 1]
-        at = before + rest * (np.arange(most - first) + random.random(most - first)) / (most - first)
-        drawn = np.minimum(np.searchsorted(self.up_to, at), len(self.up_to) - 1)
-        weights = np.concatenate([self.shares[:first], np.full(most - first, rest / (most - first))])
-        return np.concatenate([self.tokens[:first], self.tokens[drawn]]), np.log(weights).astype(np.float32)
+        self.centres = np.zeros((0, width), np.float32)
+        self.group_squares, self.group_means, self.group_logs = (np.zeros((n, 0), np.float32) for n in (width * width, width, 1))
+
+    def rivals(self, most: int, others: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens that stand for the corpus, and the log of each one's weight: the most frequent words, and a draw of ``others``."""
+        first = most if not len(others) else most // 2
+        tokens, weights = self.tokens[:first], self.shares[:first]
+        if len(others):
+            drawn = others[random.integers(0, len(others), most - first)]
+            rest = max(1 - weights.sum(), 1e-9) / len(drawn)
+            tokens, weights = np.concatenate([tokens, drawn]), np.concatenate([weights, np.full(len(drawn), rest)])
+        return tokens, np.log(weights).astype(np.float32)
 
     def look_up(self, tokens: np.ndarray) -> np.ndarray:
         return self.vectors.take(tokens % WORDS, 0) + self.vectors.take(WORDS + tokens // WORDS, 0)
@@ -102,30 +103,49 @@ class MaskedWordNetwork:
         n = len(seen) - 2 * SIDE
         return np.tanh(sum(self.place[k] * seen[k:k + n] for k in range(2 * SIDE + 1) if k != SIDE))
 
-    def exact_log_means(self, hidden: np.ndarray, block: int = 256) -> np.ndarray:
-        totals = np.zeros(len(hidden))
-        for start in range(0, len(self.tokens), block):
-            others = self.look_up(self.tokens[start:start + block])[:, self.width:]
-            total = hidden @ others.T
-            totals += np.exp(total, out=total) @ self.shares[start:start + block].astype(np.float32)
-        return np.log(totals)
-
-    def fit_means(self, tokens: np.ndarray, most: int = 12_000) -> None:
-        """Fit the quadratic form to the mean over all known words, in about ``most`` contexts of joined ``tokens``."""
-        hidden = self.hidden(self.look_up(tokens)[:, :self.width].copy())[tokens[SIDE:-SIDE] > 0]
-        hidden = hidden[::max(1, len(hidden) // most)]
-        row, column = np.triu_indices(self.width)
-        terms = np.hstack([hidden[:, row] * hidden[:, column], hidden, np.ones((len(hidden), 1), np.float32)]).astype(np.float64)
-        # A slight pull to zero settles what too few contexts leave open.
-        found = np.linalg.solve(terms.T @ terms + 1e-3 * np.eye(terms.shape[1]),
-                                terms.T @ self.exact_log_means(hidden)).astype(np.float32)
-        self.square_terms[row, column] = found[:len(row)]
-        self.linear_terms, self.constant = found[len(row):-1], found[-1]
+    def candidates(self, tokens: np.ndarray) -> np.ndarray:
+        """The vector of each token as a candidate."""
+        return self.look_up(tokens)[:, self.width:]
+
+    def place_centres(self, steps: int = 10) -> None:
+        """Place the centres of the groups among the vectors of frequent words."""
+        vectors = self.candidates(self.tokens[SINGLE_WORDS:] if len(self.tokens) > SINGLE_WORDS else self.tokens)
+        self.centres = vectors[::-(-len(vectors) // GROUPS)].copy()
+        for _ in range(steps):
+            nearest = self.nearest_centres(vectors)
+            for group in np.unique(nearest):
+                self.centres[group] = vectors[nearest == group].mean(0)
+
+    def nearest_centres(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors @ self.centres.T - np.einsum("ij,ij->i", self.centres, self.centres) / 2).argmax(1)
+
+    def group_sums(self, words: pd.DataFrame) -> np.ndarray:
+        """Of each group the number of occurrences of its ``words`` (word, n), and the sums of their vectors and of these vectors' products."""
+        words = words[~words["word"].isin(self.single)]
+        vectors = self.candidates(tokens_of(list(words["word"]))).astype(np.float64)
+        member = np.zeros((len(words), len(self.centres)))
+        member[np.arange(len(words)), self.nearest_centres(vectors)] = words["n"]
+        products = (vectors[:, :, None] * vectors[:, None, :]).reshape(len(words), self.width ** 2)
+        return member.T @ np.hstack([np.ones((len(words), 1)), vectors, products])
+
+    def learn_groups(self, sums: np.ndarray, total: int) -> None:
+        """Take over the :meth:`group_sums` of all words of the corpus."""
+        sums = sums[sums[:, 0] > 0]
+        n, w = sums[:, :1], self.width
+        means = sums[:, 1:w + 1] / n
+        spread = sums[:, w + 1:] / n - (means[:, :, None] * means[:, None, :]).reshape(len(n), w * w)
+        self.group_squares, self.group_means, self.group_logs = (
+            np.ascontiguousarray(part.T, np.float32) for part in (spread / 2, means, np.log(n / total)))
 
     def log_means(self, hidden: np.ndarray) -> np.ndarray:
-        if len(self.tokens) <= FEW_WORDS:
-            return self.exact_log_means(hidden)
-        return np.einsum("ij,ij->i", hidden @ self.square_terms + self.linear_terms, hidden) + self.constant
+        """The log of the mean of exp(fit) of all words of the corpus, in each context."""
+        single = hidden @ self.candidates(self.tokens[:SINGLE_WORDS]).T
+        total = np.exp(single, out=single) @ self.shares[:SINGLE_WORDS].astype(np.float32)
+        if self.group_logs.size:
+            products = (hidden[:, :, None] * hidden[:, None, :]).reshape(len(hidden), self.width ** 2)
+            grouped = products @ self.group_squares + hidden @ self.group_means + self.group_logs
+            total += np.exp(grouped, out=grouped).sum(1)
+        return np.log(total)
 
     def fits(self, tokens: np.ndarray) -> np.ndarray:
         """Of each joined token without the outer zeros, the log of its probability in its context over its share."""
@@ -147,9 +167,10 @@ class MaskedWordNetwork:
     def train(self, tokens: np.ndarray, random: np.random.Generator, rate: float = 0.1, rivals: int = 64) -> None:
         """One pass over joined tokens by AdaGrad on the log-probability, with new rivals for each piece."""
         w = self.width
+        drawn_from = tokens[(tokens > 0) & ~np.isin(tokens, self.tokens[:rivals // 2])]
         for piece in pieces(tokens, 2048):
             n = len(piece) - 2 * SIDE
-            others, weights = self.rivals(rivals, random)
+            others, weights = self.rivals(rivals, drawn_from, random)
             both = np.concatenate([piece, others])
             rows = self.look_up(both)
             seen, own, other = rows[:len(piece), :w].copy(), rows[SIDE:SIDE + n, w:], rows[len(piece):, w:]
@@ -199,17 +220,22 @@ def word_counts(docs: DataFrame, held: int = 300_000) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def representatives(counts: DataFrame, total: int, common: int, sampled: int) -> pd.DataFrame:
-    """(word, share): the ``common`` most frequent words, and about ``sampled`` others that share what is left."""
-    first = counts.orderBy(F.desc("n"), "word").limit(common).toPandas()
-    first["share"] = first["n"] / max(total, 1)
-    if len(first) < common:
-        return first
-    n, word = int(first["n"].iloc[-1]), first["word"].iloc[-1]
-    others = bounded_sample(counts.filter((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))), F.col("word"), sampled)
-    others = others.orderBy("word").toPandas()
-    others["share"] = others["n"] / max(others["n"].sum(), 1) * (1 - first["n"].sum() / total)
-    return pd.concat([first, others], ignore_index=True)
+def frequent_words(counts: DataFrame, total: int, most: int) -> pd.DataFrame:
+    """(word, share): the ``most`` most frequent words and their shares of the corpus."""
+    first = counts.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    return first.assign(share=first["n"] / max(total, 1))
+
+
+def group_all_words(network: MaskedWordNetwork, counts: DataFrame, total: int) -> None:
+    """Deal every word of ``counts`` to a group of the trained network."""
+    network.place_centres()
+    shared = counts.sparkSession.sparkContext.broadcast(network)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"sums": [sum(map(shared.value.group_sums, batches), np.zeros(1)).tobytes()]})
+
+    sums = counts.select("word", "n").mapInPandas(add_up, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums)).treeReduce(np.add)
+    network.learn_groups(sums.reshape(len(network.centres), -1), total)
 
 
 def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, first_docs: int = 1_000,
@@ -219,7 +245,7 @@ def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, f
     The network starts on about ``first_docs`` documents. Then the documents are dealt to parts of about ``part_words`` words, whatever
     tasks they were read in. Each part trains a copy, and the copies are averaged, weighted by their numbers of words.
     """
-    network = MaskedWordNetwork(representatives(counts, total, common, sampled=50_000), common)
+    network = MaskedWordNetwork(frequent_words(counts, total, common))
     if not total:
         return network
     first = bounded_sample(docs, F.xxhash64("text"), first_docs).select("text").orderBy(F.xxhash64("text")).toPandas()
@@ -249,7 +275,7 @@ def fit(docs: DataFrame, counts: DataFrame, total: int, common: int = 100_000, f
     trained = parts.select("text").mapInPandas(train, "n long, vectors binary, place binary").rdd
     _, vectors, place = trained.map(lambda r: (r[0], *(np.frombuffer(x, np.float32) for x in r[1:]))).treeReduce(average, depth=3)
     network.vectors, network.place = vectors.reshape(network.vectors.shape), place.reshape(network.place.shape)
-    network.fit_means(start)
+    group_all_words(network, counts, total)
     return network
 
 

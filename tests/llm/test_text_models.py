@@ -181,6 +181,20 @@ def test_likelihood_counts_every_word_itself(spark):
         assert math.isclose(got[i].log_likelihood, shares + network.text_fits([words])[0], abs_tol=1e-2)
 
 
+def test_every_word_counts_in_the_mean_of_a_context(spark):
+    # Invented words: 60,000 rare ones, of which those with one ending follow "red" and the others follow "blue".
+    texts = [" ".join(f"red {i}a{k}xqing blue {i}b{k}yqong" for k in range(15)) for i in range(2_000)]
+    network, counts, total = likelihood_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    words = counts.toPandas()
+    rest = words[~words["word"].isin(network.single)]
+    assert math.isclose(np.exp(network.group_logs).sum() + network.shares[:len(network.single)].sum(), 1, abs_tol=1e-5)
+    assert len(rest) > 59_900
+    tokens = pseudo_likelihood.joined([texts[7].split()])
+    hidden = network.hidden(network.look_up(tokens)[:, :network.width].copy())
+    exact = np.log(np.exp(hidden @ network.candidates(pseudo_likelihood.tokens_of(list(words["word"]))).T) @ (words["n"] / total))
+    assert np.abs(network.log_means(hidden) - exact).mean() < 0.1
+
+
 def test_likelihood_without_any_words(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (2, " ")], "doc_id long, text string")
     counts = pseudo_likelihood.word_counts(df)
